@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import unit_hash
 from strata.operators import metrics
+from strata.operators.drift import rank_bounded_quantiles
 from strata.operators.joins import lookup_join
 from strata.operators.quantiles import exact_percentile
 from strata.session import read_table
@@ -22,8 +23,6 @@ CLASS_NAMES = {0: "cultivar_a", 1: "cultivar_b", 2: "cultivar_c"}
 # Planned challenger share of traffic in each rollout stage.
 PLANNED_SHARE = {1: 0.05, 2: 0.20, 3: 0.50, 4: 1.00}
 BASELINE_ACCURACY = 0.90
-# Sketch target for the approximate 95th percentile (see latency_p95_approx).
-P95_TARGET = 0.946
 BASELINE_F1 = 0.90
 FEATURES = [
     "alcohol", "malic_acid", "ash", "alcalinity_of_ash", "magnesium", "total_phenols",
@@ -270,21 +269,13 @@ def rollout_traffic_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def latency_p95_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Approximate daily p95 latency per model and arm.
-
-    The sketch's rank error is 1/10000 of the group; the target rank sits
-    0.4% below 0.95 so that a latency repeated across the 95th-percentile
-    rank still has at most 0.95 k + 1% of the values at or below it.
-    """
-    return (
-        requests(_log(spark, sf_dir))
-        .where(~F.col("is_error"))
-        .groupBy("model", "arm", F.to_date("ts").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.percentile_approx("latency_ms", P95_TARGET, 10000).alias("p95_latency_ms"),
-        )
-    )
+    """Approximate daily p95 latency per model and arm, within 1% of the
+    group's count in rank (a sketch, checked in one counting pass)."""
+    reqs = requests(_log(spark, sf_dir)).where(~F.col("is_error") & F.col("latency_ms").isNotNull())
+    values = reqs.select("model", "arm", F.to_date("ts").alias("day"), F.col("latency_ms").alias("value"))
+    q = rank_bounded_quantiles(values, ["model", "arm", "day"], [0.95], rel_tol=0.01, additive=False)
+    return q.select("model", "arm", "day", F.col("n").cast("bigint").alias("requests"),
+                    F.col("value").alias("p95_latency_ms"))
 
 
 def distinct_samples_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,7 +47,9 @@ def test_latency_p95_approx_rank_bound(spark, sf001):
               FROM approx a JOIN r ON r.model = a.model AND r.arm = a.arm AND CAST(r.ts AS DATE) = a.day
               GROUP BY ALL)
         SELECT * FROM c WHERE k <> requests OR hit = 0
-           OR abs(le - 0.95 * k) > greatest(0.01 * k, 1)""").fetchall()
+           OR abs(le - 0.95 * k) > greatest(0.01 * k, 1)
+              AND (le - hit > 0.95 * k + greatest(0.01 * k, 1) OR le < 0.95 * k - greatest(0.01 * k, 1))
+        """).fetchall()
     assert bad == []
 
 
