@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 # A key is hot when it holds at least this share of a sample of the big side.
 HOT_SHARE = 0.001
-# Upper bound on hot keys handled separately, and on the lookup rows for them
-# that are broadcast; beyond it the adaptive planner's skew handling remains.
+# Upper bound on hot keys handled separately; beyond it the adaptive
+# planner's skew-join handling remains.
 MAX_HOT_KEYS = 1000
-MAX_BROADCAST_ROWS = 200_000
+# Join partitions a hot key's rows are spread over.
+SALTS = 64
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 17) -> list:
@@ -30,23 +31,28 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 17) ->
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                fraction: float = 0.01) -> DataFrame:
-    """Join a large table to a lookup keyed by ``key``, splitting off hot keys.
-
-    Rows of the big side whose key is hot are joined to the (few) lookup rows
-    of those keys by broadcast, after checking how many such lookup rows
-    there are; all other rows take the ordinary planner-chosen join.  The
-    result equals ``big.join(lookup, key, how)`` for ``how`` in left/inner.
+                fraction: float = 0.01, salts: int = SALTS) -> DataFrame:
+    """Join a large table to a lookup keyed by ``key``, salting hot keys.
+
+    Rows of the big side whose key is hot get a salt from a hash of the row
+    (0 to ``salts`` - 1), and the lookup rows of hot keys are repeated once
+    per salt, so a hot key's rows spread over ``salts`` join partitions
+    instead of one.  Cold keys keep salt 0 and join as usual.  One scan of
+    each side; the result equals ``big.join(lookup, key, how)`` for ``how``
+    in left/inner.  Only the (at most ``MAX_HOT_KEYS``) hot keys come to the
+    driver; the repeated lookup rows number at most ``salts`` per hot lookup
+    row.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
     hot = hot_keys(big, key, fraction)
     if not hot:
         return big.join(lookup, key, how)
-    hot_lookup = lookup.where(F.col(key).isin(hot))
-    if hot_lookup.count() > MAX_BROADCAST_ROWS:
-        return big.join(lookup, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_part = big.where(is_hot).join(F.broadcast(hot_lookup), key, how)
-    cold_part = big.where(~is_hot).join(lookup.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    salted_big = big.withColumn(
+        "_salt",
+        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(0).cast("int"),
+    )
+    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = lookup.withColumn("_salt", F.explode(spread))
+    return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")

@@ -81,3 +81,16 @@ def test_page_with_many_copies(spark):
     df = spark.createDataFrame(rows, "request_id bigint, ts bigint")
     got = [r.request_id for r in serving.page(df, ["ts", "request_id"], "request_id", 5, 10).collect()]
     assert got == list(range(6, 16))
+
+
+def test_lookup_join_salting_matches_plain_join(spark):
+    from strata.operators.joins import lookup_join
+    # Made-up rows: key 0 holds most of the big side; key 7 has no lookup row.
+    big = spark.createDataFrame([(i, 0 if i % 3 else i % 50) for i in range(6000)] + [(9999, 7), (10000, None)],
+                                "rid bigint, k bigint")
+    look = spark.createDataFrame([(k, f"v{k}") for k in range(50)], "k bigint, v string")
+    for how in ("left", "inner"):
+        got = sorted(map(tuple, lookup_join(big, look, "k", how, fraction=0.5).select("rid", "k", "v").collect()),
+                     key=str)
+        want = sorted(map(tuple, big.join(look, "k", how).select("rid", "k", "v").collect()), key=str)
+        assert got == want
