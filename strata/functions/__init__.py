@@ -95,3 +95,53 @@ def format_epoch_ms(c, fmt: str = "yyyy-MM-dd HH:mm") -> Column:
 
 def utc_day(ts) -> Column:
     return F.to_date(_col(ts))
+
+
+# ---------------------------------------------------------------- small helpers
+
+
+def split_concat(c, sep: str, index: int, prefix: str) -> Column:
+    """``prefix`` followed by the zero-based ``index``-th part of ``c`` split
+    on ``sep`` (a literal); NULL when ``c`` is NULL or the part is missing."""
+    import re
+
+    return F.concat(F.lit(prefix), F.get(F.split(_col(c), re.escape(sep), -1), index))
+
+
+def cast_add(a, b) -> Column:
+    """Two text fields as integers, added; NULL when either is not a number."""
+    return _col(a).try_cast("int") + _col(b).try_cast("int")
+
+
+def audit_columns(df, at: Column | None = None, user: Column | None = None):
+    """Adds ``processed_at`` (the clock, overridable) and ``processed_by``
+    (the session user, overridable)."""
+    return df.withColumns({
+        "processed_at": at if at is not None else F.current_timestamp(),
+        "processed_by": user if user is not None else F.current_user(),
+    })
+
+
+def in_values(c, values) -> Column:
+    """Whether ``c`` is one of ``values`` (exact match; NULL is never one)."""
+    return F.coalesce(F.array_contains(F.array(*[F.lit(v) for v in values]), _col(c)), F.lit(False))
+
+
+# ---------------------------------------------------------------- user functions
+
+
+def add_one_udf():
+    """A typed Python function exchanged with the JVM in Arrow batches:
+    x + 1, NULL for NULL.
+
+    Jobs use the native ``col + 1``; this is the pattern for logic that has no
+    built-in expression.
+    """
+    return F.udf(lambda x: None if x is None else x + 1, "long", useArrow=True)
+
+
+def register_sql_function(spark, name: str, params: str, returns: str, body: str) -> None:
+    """A named, replaceable SQL scalar function usable from SQL and
+    ``F.expr``: ``CREATE OR REPLACE TEMPORARY FUNCTION name(params) RETURNS
+    type RETURN body``."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
