@@ -156,6 +156,40 @@ def publish(df: DataFrame, view: str) -> DataFrame:
     return df.sparkSession.table(view)
 
 
+class SecuredView:
+    """A base table published under a name with an attachable row filter and
+    column masks, the way a catalog binds them to a table.
+
+    ``set_row_filter(fn)`` and ``set_mask(column, fn)`` attach (``None``
+    detaches) and republish, so every later read of the name applies the
+    current bindings; the filter sees clear values, masks apply after it.
+    """
+
+    def __init__(self, base: DataFrame, name: str):
+        self.base = base
+        self.name = name
+        self.row_filter = None
+        self.masks: dict[str, callable] = {}
+        self.publish()
+
+    def set_row_filter(self, fn) -> DataFrame:
+        self.row_filter = fn
+        return self.publish()
+
+    def set_mask(self, column: str, fn) -> DataFrame:
+        if column not in self.base.columns:
+            raise ValueError(f"no column {column!r}")
+        if fn is None:
+            self.masks.pop(column, None)
+        else:
+            self.masks[column] = fn
+        return self.publish()
+
+    def publish(self) -> DataFrame:
+        df = self.base if self.row_filter is None else self.row_filter(self.base)
+        return publish(mask_columns(df, self.masks), self.name)
+
+
 # ---------------------------------------------------------------- audits
 
 

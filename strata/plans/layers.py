@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parse_date_strict, strip_dots
+from strata.operators.joins import lookup_join
 from strata.operators.profile import column_profile
 from strata.operators.quality import (
     RuleObserver,
@@ -58,9 +59,11 @@ def silver_rows(bronze: DataFrame, clean_names: bool = True) -> DataFrame:
 
 
 def gold_rows(silver: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Inner join with the spend lookup; one row per matching pair."""
+    """Inner join with the spend lookup; one row per matching pair.  Ids
+    repeated in a large share of the landed rows are salted across join
+    partitions (see ``lookup_join``)."""
     spend = lookup.select(F.col("id").cast("bigint").alias("id"), F.col("value_spent").cast("bigint"))
-    return silver.join(spend, "id", "inner").select(
+    return lookup_join(silver, spend, "id", "inner").select(
         "id", "name", "date", "zipcode", "state", "value_spent",
         (F.col("id") + F.lit(1)).cast("bigint").alias("id_plus_one"),
     )

@@ -62,3 +62,17 @@ def with_headers(lines: DataFrame) -> DataFrame:
     """Attach each file's line 1 as ``header`` to a table of lines."""
     headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
     return lines.join(headers, "file_name", "left")
+
+
+def csv_scan(spark: SparkSession, path: str, header: bool = True, sep: str = ",",
+             infer_schema: bool = True, schema: str | None = None) -> DataFrame:
+    """Every CSV file under ``path`` with one shared layout (Spark's reader).
+
+    Pass ``schema`` to skip the inference pass over the data.  Folders whose
+    files have differing headers need ``landing_lines`` and the header-aware
+    parsing in ``strata.operators.csv`` instead: this reader takes one file's
+    header for all files and reads the others by position.
+    """
+    r = spark.read.option("header", str(header).lower()).option("sep", sep)
+    r = r.schema(schema) if schema else r.option("inferSchema", str(infer_schema).lower())
+    return r.csv(path)

@@ -85,3 +85,17 @@ def test_mapped_filter_plans_no_nested_loop(spark):
     people, ent = _people(spark)
     plan = ops.row_filter_mapped(people, "state", ent, ["gulf", "lakes"])._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan
+
+
+def test_secured_view_bindings(spark):
+    people, ent = _people(spark)
+    view = ops.SecuredView(people, "people_bound")
+    assert spark.table("people_bound").count() == 5
+    view.set_row_filter(lambda df: ops.row_filter_list(df, "state", ["Texas"], ["reader_group"]))
+    assert [r.id for r in spark.table("people_bound").collect()] == [1]
+    view.set_mask("email", mask_email)
+    assert [r.email for r in spark.table("people_bound").collect()] == ["***@x"]
+    view.set_row_filter(None)
+    view.set_mask("email", None)
+    assert spark.table("people_bound").count() == 5
+    assert spark.table("people_bound").where(F.col("email") == "a@x").count() == 1

@@ -56,3 +56,13 @@ def test_rejected_reasons(spark, tmp_path):
     lines = landing_lines(spark, str(land))
     got = {r.line_no: r.reason for r in csv.rejected_lines(lines).collect()}
     assert got == {3: "bad_id", 4: "bad_age", 5: "field_count"}
+
+
+def test_csv_scan_one_layout(spark, tmp_path):
+    from strata.sources.landing import csv_scan
+    land = tmp_path / "plain"
+    _write(land, "a.csv", "id,name,age\n1,ann,19\n2,bob,31\n")
+    _write(land, "b.csv", "id,name,age\n3,cy,26\n")
+    df = csv_scan(spark, str(land))
+    assert dict(df.dtypes)["age"] == "int"
+    assert df.agg(F.sum(F.col("age") + F.col("id"))).first()[0] == 20 + 33 + 29
