@@ -56,3 +56,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table ``NAME.parquet`` from a folder of tables."""
     utc(spark)
     return spark.read.parquet(table_path(base, name))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared folder, for results that several later steps read (a lost
+    executor then re-reads the checkpoint instead of recomputing)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
