@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import materialize
+
 
 def exact_percentile(df: DataFrame, by: Sequence[str], value: str, q: float,
                      alias: str = "percentile", accuracy: int = 20000,
@@ -26,10 +28,10 @@ def exact_percentile(df: DataFrame, by: Sequence[str], value: str, q: float,
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
     lo_q = max(0.0, q - margin / accuracy)
     hi_q = min(1.0, q + margin / accuracy)
-    bounds = vals.groupBy(*by).agg(
+    bounds = materialize(vals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_k"),
         F.percentile_approx("_v", F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias("_b"),
-    )
+    ))
     lo, hi = F.col("_b")[0], F.col("_b")[1]
     inside = (
         vals.join(bounds, list(by))

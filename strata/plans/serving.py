@@ -97,10 +97,16 @@ def champion_challenger_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.struct(F.lit("challenger").alias("side"), F.col("challenger_pred").alias("prediction")),
         )).alias("s"),
     ).select("model", "label", "arm", "latency_ms", "s.side", "s.prediction")
-    quality = metrics.classification_metrics(sides, ["model", "side"])
-    latency = sides.groupBy("model", "side").agg(
-        F.avg(F.when(F.col("arm") == F.col("side"), F.col("latency_ms"))).alias("mean_latency_ms")
-    )
+    served = F.col("arm") == F.col("side")
+    cells = sides.groupBy("model", "side", "label", "prediction").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.when(served, F.col("latency_ms"))).alias("_lat_sum"),
+        F.count(F.when(served, F.col("latency_ms"))).alias("_lat_n"),
+    ).cache()
+    quality = metrics.weighted_metrics(cells.select("model", "side", "label", "prediction", "requests"),
+                                       ["model", "side"])
+    latency = cells.groupBy("model", "side").agg(
+        (F.sum("_lat_sum") / F.nullif(F.sum("_lat_n"), F.lit(0))).alias("mean_latency_ms"))
     per_side = quality.join(latency, ["model", "side"])
     long = per_side.select(
         "model", "side",
