@@ -19,22 +19,23 @@ from pyspark.sql import functions as F
 from strata.session import materialize
 
 
-def exact_percentile(df: DataFrame, by: Sequence[str], value: str, q: float,
-                     alias: str = "percentile", accuracy: int = 20000,
-                     margin: int = 4) -> DataFrame:
-    """``(by..., alias)``: the q-quantile with linear interpolation between
-    closest ranks (position q * (k - 1) of the sorted non-NULL values),
-    identical to ``percentile`` and NumPy's default."""
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+def bracket_aggs(value, q: float, accuracy: int = 20000, margin: int = 4) -> list:
+    """Aggregates ``_k`` (non-NULL count) and ``_b`` (a value bracket around
+    the q-quantile from a sketch), to add to any ``groupBy`` over the data."""
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
     lo_q = max(0.0, q - margin / accuracy)
     hi_q = min(1.0, q + margin / accuracy)
-    bounds = materialize(vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_k"),
-        F.percentile_approx("_v", F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias("_b"),
-    ))
+    return [F.count(v).alias("_k"), F.percentile_approx(v, F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias("_b")]
+
+
+def resolve_percentile(vals: DataFrame, bounds: DataFrame, by: Sequence[str], q: float,
+                       alias: str) -> DataFrame:
+    """Exact q-quantiles from ``vals`` ``(by..., _v)`` and per-group
+    ``bounds`` ``(by..., _k, _b)``: counts below the bracket and sorts only
+    the values inside it; groups the bracket misses use the exact aggregate."""
     lo, hi = F.col("_b")[0], F.col("_b")[1]
     inside = (
-        vals.join(bounds, list(by))
+        vals.join(bounds.select(*by, "_k", "_b").where(F.col("_k") > 0), list(by))
         .groupBy(*by)
         .agg(
             F.first("_k").alias("_k"),
@@ -54,7 +55,16 @@ def exact_percentile(df: DataFrame, by: Sequence[str], value: str, q: float,
     good = resolved.where(F.col("_ok")).select(*by, alias)
     if misses.isEmpty():
         return good
-    redo = vals.join(misses, list(by), "left_semi").groupBy(*by).agg(
-        F.percentile("_v", q).alias(alias)
-    )
+    redo = vals.join(misses, list(by), "left_semi").groupBy(*by).agg(F.percentile("_v", q).alias(alias))
     return good.unionByName(redo)
+
+
+def exact_percentile(df: DataFrame, by: Sequence[str], value: str, q: float,
+                     alias: str = "percentile", accuracy: int = 20000,
+                     margin: int = 4) -> DataFrame:
+    """``(by..., alias)``: the q-quantile with linear interpolation between
+    closest ranks (position q * (k - 1) of the sorted non-NULL values),
+    identical to ``percentile`` and NumPy's default."""
+    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    bounds = materialize(vals.groupBy(*by).agg(*bracket_aggs("_v", q, accuracy, margin)))
+    return resolve_percentile(vals, bounds, by, q, alias)

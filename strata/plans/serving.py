@@ -14,8 +14,8 @@ from strata.functions import unit_hash
 from strata.operators import metrics
 from strata.operators.drift import rank_bounded_quantiles
 from strata.operators.joins import lookup_join
-from strata.operators.quantiles import exact_percentile
-from strata.session import read_table
+from strata.operators.quantiles import bracket_aggs, resolve_percentile
+from strata.session import materialize, read_table
 
 CLASSES = [0, 1, 2]
 # Class index to cultivar name.
@@ -148,23 +148,30 @@ def ab_assignment(spark: SparkSession, sf_dir: str, share: float = 0.05, seed: i
 
 
 def arm_metrics(reqs: DataFrame, by: list[str], with_p95: bool = True) -> DataFrame:
-    """Per group: successes, accuracy over labelled successes, mean (and p95)
-    latency of successes, errors and error rate; groups without a success
-    are left out."""
+    """Per group: successes, accuracy over labelled successes, mean (and exact
+    p95) latency of successes, errors and error rate; groups without a
+    success are left out.  The p95 sketch bracket is computed in the same
+    aggregation as the counts, so the log is read twice, not three times."""
     ok = ~F.col("is_error")
     pred = served_prediction()
-    base = reqs.groupBy(*by).agg(
+    success_latency = F.when(ok, F.col("latency_ms"))
+    aggs = [
         F.count_if(ok).alias("requests"),
         (F.count_if(ok & F.col("label").isNotNull() & (pred == F.col("label")))
          / F.nullif(F.count_if(ok & F.col("label").isNotNull()), F.lit(0))).alias("accuracy"),
-        F.avg(F.when(ok, F.col("latency_ms"))).alias("mean_latency_ms"),
+        F.avg(success_latency).alias("mean_latency_ms"),
         F.count_if(F.col("is_error")).alias("errors"),
-    ).where(F.col("requests") > 0)
+    ]
+    if with_p95:
+        aggs += bracket_aggs(success_latency, 0.95)
+    base = reqs.groupBy(*by).agg(*aggs).where(F.col("requests") > 0)
     base = base.withColumn("error_rate", F.col("errors") / (F.col("requests") + F.col("errors")))
     if not with_p95:
         return base
-    p95 = exact_percentile(reqs.where(ok), by, "latency_ms", 0.95, alias="p95_latency_ms")
-    return base.join(p95, by, "left")
+    base = materialize(base)
+    vals = reqs.where(ok & F.col("latency_ms").isNotNull()).select(*by, F.col("latency_ms").cast("double").alias("_v"))
+    p95 = resolve_percentile(vals, base, by, 0.95, "p95_latency_ms")
+    return base.drop("_k", "_b").join(p95, by, "left")
 
 
 def ab_arm_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
