@@ -2,8 +2,8 @@
 
 New files under the landing folder are read once each (the stream's
 checkpoint remembers them).  Each micro-batch looks at the header names of
-its files, adds names not seen before to the stored schema (a small JSON list
-kept beside the checkpoint), and writes its rows with every stored column to
+its files, adds names not seen before to the stored schema (small versioned JSON
+lists kept beside the checkpoint), and writes its rows with every stored column to
 ``batch_id=N`` under the target folder; a retried batch rewrites its own
 folder.  Readers merge the Parquet schemas, so rows written before a column
 existed read NULL in it.
@@ -18,19 +18,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import csv
-from strata.sources.files import read_text, write_text
+from strata.sources.files import list_files, read_text, write_text
 from strata.sources.landing import landing_line_stream
 
 DERIVED = ["age_plus_id", "source_file", "processed_at"]
 
 
-def schema_path(checkpoint: str) -> str:
-    return f"{checkpoint.rstrip('/')}/_stored_schema.json"
+def schema_dir(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/_stored_schema"
+
+
+def _versions(spark: SparkSession, checkpoint: str) -> list[str]:
+    return [f for f in list_files(spark, schema_dir(checkpoint)) if f.startswith("v") and f.endswith(".json")]
 
 
 def stored_columns(spark: SparkSession, checkpoint: str) -> list[str]:
-    text = read_text(spark, schema_path(checkpoint))
-    return json.loads(text) if text else []
+    """The newest stored schema (each change is written as a new version)."""
+    versions = _versions(spark, checkpoint)
+    if not versions:
+        return []
+    return json.loads(read_text(spark, f"{schema_dir(checkpoint)}/{versions[-1]}"))
+
+
+def store_columns(spark: SparkSession, checkpoint: str, columns: list[str]) -> None:
+    n = len(_versions(spark, checkpoint)) + 1
+    write_text(spark, f"{schema_dir(checkpoint)}/v{n:06d}.json", json.dumps(columns))
 
 
 def ingest_batch(target: str, checkpoint: str, clock: Column | None = None):
@@ -45,7 +57,7 @@ def ingest_batch(target: str, checkpoint: str, clock: Column | None = None):
         added = sorted(n for n in seen if n and n not in known)
         if added:
             known = known + added
-            write_text(spark, schema_path(checkpoint), json.dumps(known))
+            store_columns(spark, checkpoint, known)
         extra = [n for n in known if n not in csv.PEOPLE_COLUMNS]
         rows = csv.parse_people(lines, clock, extra=extra)
         typed = [n for n in csv.PEOPLE_COLUMNS if n in known]
