@@ -101,3 +101,35 @@ def latest_per_id(people: DataFrame) -> DataFrame:
         .agg(F.max_by(keep, order).alias("w"))
         .select("id", "w.*")
     )
+
+
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """``(file_name, arrived_at, lines, fp1, fp2)``: a content fingerprint per
+    file from two independent sums of per-line hashes of (line_no, line).
+
+    Sums are combined map-side, so a file's lines are never gathered in one
+    place; two files have equal fingerprints when they hold the same lines
+    at the same positions (up to a negligible 128-bit collision chance).
+    """
+    h1 = F.xxhash64(F.col("line_no"), F.col("line"))
+    h2 = F.xxhash64(F.lit("second"), F.col("line"), F.col("line_no"))
+    wrap = lambda h: F.sum(h.cast("decimal(38,0)"))
+    return lines.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("lines"),
+        wrap(h1).alias("fp1"), wrap(h2).alias("fp2"),
+    )
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files whose whole content equals an earlier-arrived file's:
+    ``(file_name, arrived_at, original_file, original_arrived_at)``, the
+    original being the earliest arrival (then smallest name) with that content."""
+    fp = file_fingerprints(lines)
+    first = fp.groupBy("lines", "fp1", "fp2").agg(
+        F.min_by(F.struct("arrived_at", "file_name"), F.struct("arrived_at", "file_name")).alias("o"),
+        F.count(F.lit(1)).alias("copies"),
+    ).where(F.col("copies") > 1)
+    return fp.join(first, ["lines", "fp1", "fp2"]).where(F.col("file_name") != F.col("o.file_name")).select(
+        "file_name", "arrived_at", F.col("o.file_name").alias("original_file"),
+        F.col("o.arrived_at").alias("original_arrived_at"),
+    )

@@ -53,6 +53,11 @@ def people_latest_from_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
     return csv.latest_per_id(csv.parse_people(_lines(spark, sf_dir)))
 
 
+def csv_resent_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landing files that repeat an earlier file's whole content under a new name."""
+    return csv.resent_files(read_table(spark, sf_dir, "drop_lines"))
+
+
 # ---------------------------------------------------------------------------
 # The same questions in plain SQL (DuckDB dialect), used to check the jobs.
 
@@ -116,3 +121,13 @@ r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, sou
       FROM p WHERE id IS NOT NULL)
 SELECT id, name, age, is_valid, source_file, arrived_at FROM r WHERE rn = 1
 """
+
+RESENT_SQL = """
+WITH f AS (SELECT file_name, min(arrived_at) AS arrived_at,
+                  string_agg(CAST(line_no AS VARCHAR) || chr(1) || line, chr(2) ORDER BY line_no) AS content
+           FROM drop_lines GROUP BY file_name),
+o AS (SELECT content, arg_min(file_name, (arrived_at, file_name)) AS ofile,
+             min(arrived_at) AS oarr, count(*) AS copies FROM f GROUP BY content)
+SELECT f.file_name, f.arrived_at, o.ofile, o.oarr FROM f JOIN o USING (content)
+WHERE o.copies > 1 AND f.file_name <> o.ofile
+"""

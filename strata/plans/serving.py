@@ -318,6 +318,26 @@ def served_requests_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def log_arrival_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How late requests reach the log, per model and request day: requests,
+    those logged more than an hour or a day after they were served, and the
+    mean and largest delay in seconds; the basis for a stream's lateness
+    limit."""
+    delay_us = F.unix_micros(F.col("logged_at")) - F.unix_micros(F.col("ts"))
+    delay = delay_us / 1e6
+    return (
+        requests(_log(spark, sf_dir))
+        .groupBy("model", F.to_date("ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(delay > 3600).alias("late_over_hour"),
+            F.count_if(delay > 86400).alias("late_over_day"),
+            F.round(F.avg(delay_us) / 1e6, 3).alias("mean_delay_s"),
+            (F.max(delay_us) / 1e6).alias("max_delay_s"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same questions in plain SQL (DuckDB dialect), used to check the jobs.
 
@@ -466,3 +486,10 @@ SELECT r.request_id, r.model, r.arm, r.ts, r.prediction, r.label, w.source, w.ta
   {', '.join('w.' + f for f in FEATURES)}
 FROM ({SCORED_SQL}) r LEFT JOIN wine_samples w ON r.sample_id = w.sample_id
 """
+
+LATENESS_SQL = f"""
+WITH r AS (SELECT *, epoch_us(logged_at) - epoch_us(ts) AS us FROM ({REQUESTS_SQL}))
+SELECT model, CAST(ts AS DATE), count(*), count(*) FILTER (WHERE us / 1e6 > 3600),
+       count(*) FILTER (WHERE us / 1e6 > 86400), round(avg(us) / 1e6, 3), max(us) / 1e6
+FROM r GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ CASES = [
     (ingest.csv_rejected_lines, ingest.REJECTED_SQL),
     (ingest.csv_header_history, ingest.HEADER_HISTORY_SQL),
     (ingest.people_latest_from_drops, ingest.LATEST_SQL),
+    (ingest.csv_resent_files, ingest.RESENT_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (serving.prediction_log_page, serving.PAGE_SQL),
     (serving.rollout_traffic_share, serving.TRAFFIC_SHARE_SQL),
     (serving.served_requests_enriched, serving.ENRICHED_SQL),
+    (serving.log_arrival_lateness, serving.LATENESS_SQL),
     (registry.latest_run_metrics, registry.LATEST_SQL),
     (registry.recent_versions, registry.RECENT_VERSIONS_SQL),
     (registry.promotion_gate, registry.PROMOTION_SQL),
