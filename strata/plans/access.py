@@ -14,6 +14,7 @@ from strata.functions import mask_email
 from strata.operators import access
 from strata.session import read_table
 from strata.sources.tables import Lake
+from strata.plans.sql import typed
 
 # Reader used when a job is run without naming one: a user in two ordinary
 # groups, one of which lists a lower-case state and another a NULL element.
@@ -289,3 +290,53 @@ ENTITLEMENTS_SQL = """
 SELECT DISTINCT group_name, s AS state FROM (SELECT group_name, unnest(states) AS s FROM group_states)
 WHERE s IS NOT NULL
 """
+
+# Each statement above named and typed as its job returns the rows.
+STATIC_FILTER_SQL = typed(
+    STATIC_FILTER_SQL,
+    "id bigint, first_name string, last_name string, email string, phone_number string, ssn string, address string, city string, state string, postal_code string, date_of_birth date, income double",
+)
+MAPPED_FILTER_SQL = typed(
+    MAPPED_FILTER_SQL,
+    "id bigint, first_name string, last_name string, email string, phone_number string, ssn string, address string, city string, state string, postal_code string, date_of_birth date, income double",
+)
+MASK_ALL_SQL = typed(
+    MASK_ALL_SQL,
+    "id bigint, first_name string, last_name string, email string, phone_number string, ssn string, address string, city string, state string, postal_code string, date_of_birth date, income double",
+)
+MASK_UNLESS_MEMBER_SQL = typed(
+    MASK_UNLESS_MEMBER_SQL,
+    "id bigint, first_name string, last_name string, email string, phone_number string, ssn string, address string, city string, state string, postal_code string, date_of_birth date, income double",
+)
+PROTECTED_VIEW_SQL = typed(
+    PROTECTED_VIEW_SQL,
+    "id bigint, first_name string, last_name string, email string, phone_number string, ssn string, address string, city string, state string, postal_code string, date_of_birth date, income double",
+)
+VISIBLE_ROWS_SQL = typed(
+    VISIBLE_ROWS_SQL,
+    "principal string, privileged boolean, visible_rows bigint",
+)
+DOMAIN_COUNTS_SQL = typed(
+    DOMAIN_COUNTS_SQL,
+    "domain string, people bigint",
+)
+TAG_VIOLATIONS_SQL = typed(
+    TAG_VIOLATIONS_SQL,
+    "securable_type string, securable_name string, column_name string, tag_value string",
+)
+EFFECTIVE_TAGS_SQL = typed(
+    EFFECTIVE_TAGS_SQL,
+    "securable_type string, securable_name string, column_name string, tag_key string, tag_value string, inherited_from string",
+)
+POLICY_MASKED_COLUMNS_SQL = typed(
+    POLICY_MASKED_COLUMNS_SQL,
+    "securable_name string, column_name string",
+)
+MEMBERSHIPS_SQL = typed(
+    MEMBERSHIPS_SQL,
+    "principal string, group_name string, privileged_group boolean",
+)
+ENTITLEMENTS_SQL = typed(
+    ENTITLEMENTS_SQL,
+    "group_name string, state string",
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import cdc
 from strata.session import read_table
+from strata.plans.sql import typed
 
 
 def cdc_apply_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,3 +62,17 @@ WHERE op IN ('UPDATE', 'DELETE')
   AND NOT EXISTS (SELECT 1 FROM v i WHERE i.id = u.id AND i.op = 'INSERT' AND i.operation_date <= u.operation_date)
 GROUP BY id, op, operation_date
 """
+
+# Each statement above named and typed as its job returns the rows.
+SNAPSHOT_SQL = typed(
+    SNAPSHOT_SQL,
+    "id bigint, name string, age int, updated_at timestamp",
+)
+AUDIT_SQL = typed(
+    AUDIT_SQL,
+    "batch_id int, rows bigint, repeated_rows bigint, inserts bigint, updates bigint, deletes bigint, invalid_ops bigint, late_rows bigint, redelivered_rows bigint",
+)
+ORPHANS_SQL = typed(
+    ORPHANS_SQL,
+    "id bigint, operation string, operation_date timestamp, batches bigint",
+)

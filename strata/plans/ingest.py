@@ -15,6 +15,7 @@ from strata.operators import csv
 from strata.session import read_table
 from strata.sources.landing import landing_lines, with_headers
 from strata.sources.tables import Lake
+from strata.plans.sql import typed
 
 OUTPUT_COLUMNS = ["id", "name", "age", "is_valid", "note", "age_plus_id", "source_file", "processed_at"]
 
@@ -131,3 +132,21 @@ o AS (SELECT content, arg_min(file_name, (arrived_at, file_name)) AS ofile,
 SELECT f.file_name, f.arrived_at, o.ofile, o.oarr FROM f JOIN o USING (content)
 WHERE o.copies > 1 AND f.file_name <> o.ofile
 """
+
+# Each statement above named and typed as its job returns the rows.
+REJECTED_SQL = typed(
+    REJECTED_SQL,
+    "file_name string, line_no int, line string, reason string",
+)
+HEADER_HISTORY_SQL = typed(
+    HEADER_HISTORY_SQL,
+    "header string, files bigint, data_lines bigint, first_arrived timestamp, last_arrived timestamp",
+)
+LATEST_SQL = typed(
+    LATEST_SQL,
+    "id bigint, name string, age int, is_valid boolean, source_file string, arrived_at timestamp",
+)
+RESENT_SQL = typed(
+    RESENT_SQL,
+    "file_name string, arrived_at timestamp, original_file string, original_arrived_at timestamp",
+)

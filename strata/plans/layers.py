@@ -29,6 +29,7 @@ from strata.operators.quality import (
 )
 from strata.session import read_table
 from strata.sources.tables import Lake
+from strata.plans.sql import typed
 
 BRONZE_RULES = [("valid_id", "id < 20")]
 GOLD_RULES = [
@@ -229,3 +230,29 @@ SELECT state, count(*) AS gold_rows, sum(value_spent) AS total_spent, avg(value_
        count(*) FILTER (WHERE NOT coalesce(date < DATE '2020-01-01', false)) AS date_failures
 FROM gold GROUP BY state
 """
+
+# Each statement above named and typed as its job returns the rows.
+GOLD_ROWS_SQL = typed(
+    GOLD_ROWS_SQL,
+    "id bigint, name string, date date, zipcode string, state string, value_spent bigint, id_plus_one bigint",
+)
+LAYER_RULE_COUNTS_SQL = typed(
+    LAYER_RULE_COUNTS_SQL,
+    "layer string, rule string, passed bigint, failed bigint",
+)
+RULES_BY_TAG_SQL = typed(
+    RULES_BY_TAG_SQL,
+    "tag string, rule string, passed bigint, failed bigint",
+)
+QUARANTINED_ROWS_SQL = typed(
+    QUARANTINED_ROWS_SQL,
+    "id bigint, name string, date date, zipcode string, state string, failed_rules array<string>",
+)
+BRONZE_PROFILE_SQL = typed(
+    BRONZE_PROFILE_SQL,
+    "column_name string, data_type string, non_null bigint, distinct_values bigint, total_rows bigint",
+)
+SPEND_BY_STATE_SQL = typed(
+    SPEND_BY_STATE_SQL,
+    "state string, gold_rows bigint, total_spent bigint, avg_spent double, date_failures bigint",
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import format_epoch_ms, truncate_or_default
 from strata.session import read_table
+from strata.plans.sql import typed
 
 MIN_ACCURACY = 0.9
 MIN_F1 = 0.9
@@ -162,3 +163,25 @@ b AS (SELECT * FROM m WHERE tf IS NOT NULL ORDER BY tf DESC, run_id LIMIT 10)
 SELECT row_number() OVER (ORDER BY tf DESC, b.run_id), b.run_id, tf, ta, p.m, p.v
 FROM b LEFT JOIN p ON b.run_id = p.run_id
 """
+
+# Each statement above named and typed as its job returns the rows.
+LATEST_SQL = typed(
+    LATEST_SQL,
+    "run_id string, key string, value double",
+)
+RECENT_VERSIONS_SQL = typed(
+    RECENT_VERSIONS_SQL,
+    "model string, total_versions bigint, rank int, version int, run_id string, status string, aliases array<string>, created string, description_short string, test_accuracy double, test_f1 double, val_accuracy double",
+)
+PROMOTION_SQL = typed(
+    PROMOTION_SQL,
+    "model string, challenger_version int, test_accuracy double, test_f1 double, passes boolean",
+)
+ALIAS_SQL = typed(
+    ALIAS_SQL,
+    "model string, alias string, version int, run_id string, path string, status string, created_ms bigint",
+)
+LEADERBOARD_SQL = typed(
+    LEADERBOARD_SQL,
+    "rank int, run_id string, test_f1 double, test_accuracy double, model string, version int",
+)

@@ -16,6 +16,7 @@ from strata.operators.drift import rank_bounded_quantiles
 from strata.operators.joins import lookup_join
 from strata.operators.quantiles import bracket_aggs, resolve_percentile
 from strata.session import materialize, read_table
+from strata.plans.sql import typed
 
 CLASSES = [0, 1, 2]
 # Class index to cultivar name.
@@ -493,3 +494,57 @@ SELECT model, CAST(ts AS DATE), count(*), count(*) FILTER (WHERE us / 1e6 > 3600
        count(*) FILTER (WHERE us / 1e6 > 86400), round(avg(us) / 1e6, 3), max(us) / 1e6
 FROM r GROUP BY ALL
 """
+
+# Each statement above named and typed as its job returns the rows.
+CONFUSION_SQL = typed(
+    CONFUSION_SQL,
+    "model string, version int, label int, prediction int, requests bigint",
+)
+METRICS_SQL = typed(
+    METRICS_SQL,
+    "model string, version int, n bigint, accuracy double, weighted_precision double, weighted_recall double, weighted_f1 double",
+)
+REPORT_SQL = typed(
+    REPORT_SQL,
+    "model string, version int, row_label string, precision double, recall double, f1 double, support bigint",
+)
+CLASS_NAMES_SQL = typed(
+    CLASS_NAMES_SQL,
+    "request_id bigint, model string, label_name string, prediction_name string",
+)
+COMPARE_SQL = typed(
+    COMPARE_SQL,
+    "model string, metric string, champion double, challenger double, pct_change double, decision string",
+)
+AB_ASSIGNMENT_SQL = typed(
+    AB_ASSIGNMENT_SQL,
+    "request_id bigint, arm string",
+)
+AB_ARM_SQL = typed(
+    AB_ARM_SQL,
+    "model string, arm string, requests bigint, accuracy double, mean_latency_ms double, p95_latency_ms double, errors bigint, error_rate double",
+)
+ROLLOUT_SQL = typed(
+    ROLLOUT_SQL,
+    "model string, stage int, champion_requests bigint, challenger_requests bigint, champion_accuracy double, challenger_accuracy double, verdict string",
+)
+DAILY_SQL = typed(
+    DAILY_SQL,
+    "model string, day date, n bigint, accuracy double, f1 double, accuracy_degradation double, f1_degradation double, requires_retraining boolean, reason string",
+)
+PAGE_SQL = typed(
+    PAGE_SQL,
+    "request_id bigint, ts timestamp, logged_at timestamp, model string, version int, arm string, stage int, sample_id bigint, champion_pred int, challenger_pred int, label int, latency_ms double, is_error boolean",
+)
+TRAFFIC_SHARE_SQL = typed(
+    TRAFFIC_SHARE_SQL,
+    "model string, stage int, requests bigint, challenger_requests bigint, challenger_share double, planned_share double, versions array<int>",
+)
+ENRICHED_SQL = typed(
+    ENRICHED_SQL,
+    "request_id bigint, model string, arm string, ts timestamp, prediction int, label int, source string, target int, alcohol double, malic_acid double, ash double, alcalinity_of_ash double, magnesium double, total_phenols double, flavanoids double, nonflavanoid_phenols double, proanthocyanins double, color_intensity double, hue double, od280_od315_of_diluted_wines double, proline double",
+)
+LATENESS_SQL = typed(
+    LATENESS_SQL,
+    "model string, day date, requests bigint, late_over_hour bigint, late_over_day bigint, mean_delay_s double, max_delay_s double",
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import parse_date_strict
+from strata.plans.sql import typed
 
 
 def _append(stream: DataFrame, path: str, checkpoint: str):
@@ -54,3 +55,9 @@ SELECT id, name,
        zipcode, state
 FROM fake_rows
 """
+
+# Each statement above named and typed as its job returns the rows.
+SILVER_STREAM_SQL = typed(
+    SILVER_STREAM_SQL,
+    "id bigint, name string, date date, zipcode string, state string",
+)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.serving import served_prediction
 from strata.sources.files import list_dirs
+from strata.plans.sql import typed
 
 LATENESS = "7 days"
 
@@ -120,3 +121,17 @@ SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, model, arm, count(*),
        count(*) FILTER (WHERE is_error), avg(latency_ms) FILTER (WHERE NOT is_error)
 FROM ({DISTINCT_REQUESTS_SQL}) GROUP BY ALL
 """
+
+# Each statement above named and typed as its job returns the rows.
+DISTINCT_REQUESTS_SQL = typed(
+    DISTINCT_REQUESTS_SQL,
+    "request_id bigint, ts timestamp, logged_at timestamp, model string, version int, arm string, stage int, sample_id bigint, champion_pred int, challenger_pred int, label int, latency_ms double, is_error boolean",
+)
+RUNNING_AB_SQL = typed(
+    RUNNING_AB_SQL,
+    "model string, arm string, requests bigint, accuracy double, mean_latency_ms double, errors bigint, error_rate double",
+)
+HOURLY_SQL = typed(
+    HOURLY_SQL,
+    "window_start timestamp, model string, arm string, requests bigint, errors bigint, mean_latency_ms double",
+)
