@@ -6,14 +6,19 @@ batch, merges the batch's changes into it (see ``strata.operators.cdc``) and
 writes version ``v=<batch id>``.  A batch that is re-run after a failure or
 restart rewrites its own version from the same inputs, so the result is
 idempotent; the stream's checkpoint records which batches are done.
+
+For a large replica and small batches, the bucketed mode keeps one copy
+partitioned by key hash and rewrites only the buckets a batch touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import cdc
+from strata.session import materialize
 from strata.sources.files import exists, list_dirs
 
 VERSION_PREFIX = "v="
@@ -79,3 +84,59 @@ def start_merge(changes: DataFrame, state_root: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# ---------------------------------------------------------------------------
+# Bucketed replica: each batch rewrites only the key buckets it touches.
+
+BUCKETS = 256
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
+
+
+def merge_into_buckets(state_root: str, buckets: int = BUCKETS):
+    """``foreachBatch`` function for a replica partitioned by key bucket.
+
+    The batch's changes are merged with the stored rows of the buckets they
+    touch (partition pruning reads only those), the merged buckets are
+    checkpointed and then replace exactly those partitions.  Re-running a
+    batch after a failure merges the same changes again, which changes
+    nothing, so no per-batch copy of the whole replica is needed; a log row
+    per batch records which buckets it rewrote.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = cdc.normalize(batch).select(*cdc.STATE_COLUMNS).withColumn("bucket", _bucket(buckets))
+        touched = [r[0] for r in changes.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        data = f"{state_root}/data"
+        prior = None
+        if exists(spark, data):
+            prior = (spark.read.schema(STATE_SCHEMA + ", bucket int").parquet(data)
+                     .where(F.col("bucket").isin(touched)).drop("bucket"))
+        merged = cdc.merge_batch(prior, changes.drop("bucket")).withColumn("bucket", _bucket(buckets))
+        merged = materialize(merged)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(data))
+        log = spark.createDataFrame([(batch_id, len(touched))], "batch_id long, buckets_rewritten int")
+        log.write.mode("overwrite").parquet(f"{state_root}/log/{_version_name(batch_id)}")
+
+    return merge
+
+
+def start_bucketed_merge(changes: DataFrame, state_root: str, checkpoint: str, buckets: int = BUCKETS,
+                         available_now: bool = True) -> StreamingQuery:
+    writer = (changes.writeStream.foreachBatch(merge_into_buckets(state_root, buckets))
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def bucketed_replica(spark: SparkSession, state_root: str) -> DataFrame:
+    state = spark.read.schema(STATE_SCHEMA + ", bucket int").parquet(f"{state_root}/data").drop("bucket")
+    return cdc.current_rows(state)

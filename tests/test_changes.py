@@ -83,3 +83,19 @@ def test_stream_merge_survives_restart(spark, tmp_path):
     got = rows_of_spark(stream_cdc.replica(spark, state))
     assert got == rows_of_spark(cdc.apply_snapshot(spark.createDataFrame(rows, SCHEMA)))
     assert len(stream_cdc.committed_versions(spark, state)) >= 5
+
+
+def test_bucketed_merge_survives_restart(spark, tmp_path):
+    rows = _log()
+    landing = tmp_path / "landing"
+    for b in sorted({r[-1] for r in rows}):
+        spark.createDataFrame([r for r in rows if r[-1] == b], SCHEMA).coalesce(1).write.parquet(
+            str(landing / f"batch={b:04d}"))
+    schema = spark.read.parquet(str(landing / "batch=0001")).schema
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for _ in range(2):
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 2)
+                  .option("recursiveFileLookup", "true").parquet(str(landing)))
+        stream_cdc.start_bucketed_merge(stream, state, ckpt, buckets=4).awaitTermination()
+    got = rows_of_spark(stream_cdc.bucketed_replica(spark, state))
+    assert got == rows_of_spark(cdc.apply_snapshot(spark.createDataFrame(rows, SCHEMA)))
