@@ -31,7 +31,7 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 17) ->
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                fraction: float = 0.01, salts: int = SALTS) -> DataFrame:
+                fraction: float = 0.01, salts: int = SALTS, hot: list | None = None) -> DataFrame:
     """Join a large table to a lookup keyed by ``key``, salting hot keys.
 
     Rows of the big side whose key is hot get a salt from a hash of the row
@@ -41,11 +41,13 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
     each side; the result equals ``big.join(lookup, key, how)`` for ``how``
     in left/inner.  Only the (at most ``MAX_HOT_KEYS``) hot keys come to the
     driver; the repeated lookup rows number at most ``salts`` per hot lookup
-    row.
+    row.  ``hot`` passes keys found elsewhere (say, on a cheaper upstream
+    table) instead of sampling ``big``.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
-    hot = hot_keys(big, key, fraction)
+    if hot is None:
+        hot = hot_keys(big, key, fraction)
     if not hot:
         return big.join(lookup, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions import unit_hash
 from strata.operators import metrics
 from strata.operators.drift import rank_bounded_quantiles
-from strata.operators.joins import lookup_join
+from strata.operators.joins import hot_keys, lookup_join
 from strata.operators.quantiles import bracket_aggs, resolve_percentile
 from strata.session import materialize, read_table
 from strata.plans.sql import typed
@@ -310,11 +310,15 @@ def served_requests_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     A tenth of requests are health probes of one sample, so the join splits
     off hot sample ids and broadcasts their few sample rows.
     """
-    reqs = requests(_log(spark, sf_dir)).select(
+    log = _log(spark, sf_dir)
+    reqs = requests(log).select(
         "request_id", "model", "arm", "ts", served_prediction().alias("prediction"), "label", "sample_id"
     )
     samples = read_table(spark, sf_dir, "wine_samples").select("sample_id", "source", "target", *FEATURES)
-    return lookup_join(reqs, samples, "sample_id", "left").select(
+    # Retried copies barely change key frequencies, so hot samples are found
+    # on the raw log, which needs no deduplication shuffle.
+    hot = hot_keys(log, "sample_id")
+    return lookup_join(reqs, samples, "sample_id", "left", hot=hot).select(
         "request_id", "model", "arm", "ts", "prediction", "label", "source", "target", *FEATURES
     )
 
