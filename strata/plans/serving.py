@@ -293,12 +293,15 @@ def latency_p95_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def distinct_samples_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exact distinct requests and approximate distinct samples per model and day."""
+    """Exact distinct requests and approximate distinct samples per model and
+    day.  Copies of a request are identical, so after keeping one row per
+    request a plain count is exact and the sample sketch sees the same set of
+    samples; this avoids the row expansion of a distinct aggregate."""
     return (
-        _log(spark, sf_dir)
+        requests(_log(spark, sf_dir))
         .groupBy("model", F.to_date("ts").alias("day"))
         .agg(
-            F.count_distinct("request_id").alias("requests"),
+            F.count(F.lit(1)).alias("requests"),
             F.approx_count_distinct("sample_id", 0.02).alias("approx_samples"),
         )
     )
