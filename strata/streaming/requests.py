@@ -35,7 +35,7 @@ def start_dedup(log: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
                   .outputMode("append"), checkpoint)
 
 
-def arm_aggregates(ok: Column = None) -> list[Column]:
+def arm_aggregates() -> list[Column]:
     ok = ~F.col("is_error")
     labelled = ok & F.col("label").isNotNull()
     return [
