@@ -84,17 +84,8 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, separates: np.ndarray) ->
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def hash_words(texts: pa.Array, separates: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, with A-Z in lower case, in order; and where each text's words begin.
-
-    ``firsts`` has one entry more than there are texts: the words of text ``i``
-    are ``hashes[firsts[i]:firsts[i + 1]]``.  A null text has no words.
-    """
-    data, bounds = text_buffer(texts)
-    if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
-    starts, ends = word_bounds(data, bounds, separates)
-    firsts = np.searchsorted(starts, bounds)
+def hash_exact(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the given words of a buffer, byte by byte as they are."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):
@@ -103,11 +94,25 @@ def hash_words(texts: pa.Array, separates: np.ndarray = SPACE) -> tuple[np.ndarr
         stop = ends[upto - 1]
         up, down = _powers(1 << int(max(stop - begin, PIECE_BYTES) - 1).bit_length())
         sums = np.zeros(stop - begin + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[_LOWER[data[begin:stop]]] * up[: stop - begin], out=sums[1:])
+        np.cumsum(_BYTE_VALUES[data[begin:stop]] * up[: stop - begin], out=sums[1:])
         first, last = starts[done:upto] - begin, ends[done:upto] - begin
         hashes[done:upto] = mix((sums[last] - sums[first]) * down[first])
         done = upto
-    return hashes, firsts
+    return hashes
+
+
+def hash_words(texts: pa.Array, separates: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, with A-Z in lower case, in order; and where each text's words begin.
+
+    ``firsts`` has one entry more than there are texts: the words of text ``i``
+    are ``hashes[firsts[i]:firsts[i + 1]]``.  A null text has no words.
+    """
+    data, bounds = text_buffer(texts)
+    if not len(data):
+        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
+    starts, ends = word_bounds(data, bounds, separates)
+    firsts = np.searchsorted(starts, bounds)
+    return hash_exact(_LOWER[data], starts, ends), firsts
 
 
 def hash_shingles(words: np.ndarray, size: int) -> np.ndarray:
