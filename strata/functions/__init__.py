@@ -40,14 +40,21 @@ def strip_dots(c) -> Column:
     return F.translate(_col(c), ".", "")
 
 
+#: A code point that is no character and so stands in no text.
+_QUOTED_COMMA = "\uffff"
+
+
 def csv_fields(line) -> Column:
     """Split one CSV line on commas outside double quotes; quotes are removed.
 
-    The look-ahead keeps a comma only when an even number of quotes follows it,
-    i.e. when it is not inside a quoted field.
+    A comma separates fields when an even number of quotes follows it.  The line
+    is cut at its quotes and the commas of every second piece are set aside, so
+    the work grows with the line only.
     """
-    parts = F.split(_col(line), r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
-    return F.transform(parts, lambda p: F.regexp_replace(p, '"', ""))
+    pieces = F.split(_col(line), '"', -1)
+    quoted = lambda i: (F.size(pieces) - i) % 2 == 0
+    plain = F.transform(pieces, lambda p, i: F.when(quoted(i), F.translate(p, ",", _QUOTED_COMMA)).otherwise(p))
+    return F.transform(F.split(F.array_join(plain, ""), ",", -1), lambda p: F.translate(p, _QUOTED_COMMA, ","))
 
 
 def is_blank(c) -> Column:

@@ -41,7 +41,7 @@ def parse_people(lines: DataFrame, clock: Column | None = None, extra: list[str]
     """
     fields = csv_fields(F.col("line"))
     names = header_names(F.col("header"))
-    age = whole_number(field(fields, names, "age")).cast("int")
+    age = whole_number(field(fields, names, "age")).try_cast("int")
     ident = whole_number(field(fields, names, "id"))
     flag = field(fields, names, "is_valid")
     note = field(fields, names, "note")
@@ -51,7 +51,7 @@ def parse_people(lines: DataFrame, clock: Column | None = None, extra: list[str]
         age.alias("age"),
         F.when(flag == "true", F.lit(True)).when(flag == "false", F.lit(False)).alias("is_valid"),
         F.when(note != "", note).alias("note"),
-        (age.cast("bigint") + ident).alias("age_plus_id"),
+        F.try_add(age.cast("bigint"), ident).alias("age_plus_id"),
         F.col("file_name").alias("source_file"),
         (clock if clock is not None else F.current_timestamp()).alias("processed_at"),
         "arrived_at", "line_no",

@@ -284,12 +284,14 @@ def rollout_traffic_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latency_p95_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate daily p95 latency per model and arm, within 1% of the
-    group's count in rank (a sketch, checked in one counting pass)."""
-    reqs = requests(_log(spark, sf_dir)).where(~F.col("is_error") & F.col("latency_ms").isNotNull())
+    group's count in rank (a sketch, checked in one counting pass).  Requests
+    without a latency count as requests."""
+    keys = ["model", "arm", "day"]
+    reqs = requests(_log(spark, sf_dir)).where(~F.col("is_error"))
     values = reqs.select("model", "arm", F.to_date("ts").alias("day"), F.col("latency_ms").alias("value"))
-    q = rank_bounded_quantiles(values, ["model", "arm", "day"], [0.95], rel_tol=0.01, additive=False)
-    return q.select("model", "arm", "day", F.col("n").cast("bigint").alias("requests"),
-                    F.col("value").alias("p95_latency_ms"))
+    counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"))
+    q = rank_bounded_quantiles(values.where("value IS NOT NULL"), keys, [0.95], rel_tol=0.01, additive=False)
+    return counts.join(q.select(*keys, F.col("value").alias("p95_latency_ms")), keys, "left")
 
 
 def distinct_samples_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def files_to_lines(files: DataFrame, root: str) -> DataFrame:
     modification time.  A trailing newline does not make an extra line.
     """
     prefix = root + "/"
-    path = F.col("_metadata.file_path")
+    # Spark reports paths percent-encoded, with a plus sign left as it is.
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = F.split(body, r"\r?\n", -1)
     return files.select(

@@ -1,102 +1,109 @@
 """Streaming jobs over the serving log as it arrives.
 
-Retried requests are logged twice with identical rows.  Duplicates are
-dropped with state keyed by (request_id, ts) that the watermark on request
-time bounds: a request older than the lateness limit can no longer arrive,
-so its key is forgotten.  All jobs run with ``availableNow`` and a checkpoint,
-so each run picks up exactly the rows landed since the previous one.
+Retried requests are logged twice with identical rows.  Each micro-batch keeps
+the requests that no earlier one has stored, by comparing it with the stored
+requests of the same days.  So a request counts once and is never lost, however
+late it comes and in whatever order files arrive.  Metrics are sums over these
+new requests, one small table for each batch.
+
+A batch that runs again after a failure replaces its own output and looks at
+earlier batches only.  All jobs run with ``availableNow`` and a checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.serving import served_prediction
-from strata.sources.files import list_dirs
 from strata.plans.sql import typed
+from strata.sources.files import list_dirs
+
 
-LATENESS = "7 days"
+def _earlier(spark: SparkSession, sink: str, batch_id: int) -> list[str]:
+    numbers = [int(name.removeprefix("batch=")) for name in list_dirs(spark, sink) if name.startswith("batch=")]
+    return [f"{sink}/batch={n}" for n in numbers if n < batch_id]
 
 
-def deduplicated(log: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """One row per request, with state bounded by the lateness limit."""
-    return log.withWatermark("ts", lateness).dropDuplicates(["request_id", "ts"])
+def store_new_requests(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
+    """Store and return the requests of a batch that earlier batches lack."""
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("ts"))
+    if stored := _earlier(spark, sink, batch_id):
+        days = [r["day"] for r in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
+        known = spark.read.schema(rows.schema).option("basePath", sink).parquet(*stored)
+        rows = rows.join(known.where(F.col("day").isin(days)).select("request_id", "day"), ["request_id", "day"], "left_anti")
+    target = f"{sink}/batch={batch_id}"
+    rows.write.mode("overwrite").partitionBy("day").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
-def _start(writer, checkpoint: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _start(log: DataFrame, sink: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = store_new_requests(batch, batch_id, f"{sink}/requests")
+        if summarise:
+            summarise(fresh).write.mode("overwrite").parquet(f"{sink}/sums/batch={batch_id}")
+
+    return log.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def start_dedup(log: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Append each new request once to the Parquet sink."""
-    return _start(deduplicated(log).writeStream.format("parquet").option("path", sink)
-                  .outputMode("append"), checkpoint)
+    """Add each new request once to the request table."""
+    return _start(log, sink, checkpoint)
+
 
+def request_table(spark: SparkSession, sink: str, log: DataFrame) -> DataFrame:
+    """All requests stored so far, with the columns of ``log``."""
+    return spark.read.schema(log.schema).parquet(f"{sink}/requests").select(log.columns)
 
-def arm_aggregates() -> list[Column]:
+
+def _sums() -> list[Column]:
     ok = ~F.col("is_error")
     labelled = ok & F.col("label").isNotNull()
+    latency = F.when(ok, F.col("latency_ms"))
     return [
-        F.count_if(ok).alias("requests"),
-        (F.count_if(labelled & (served_prediction() == F.col("label")))
-         / F.nullif(F.count_if(labelled), F.lit(0))).alias("accuracy"),
-        F.avg(F.when(ok, F.col("latency_ms"))).alias("mean_latency_ms"),
-        F.count_if(F.col("is_error")).alias("errors"),
+        F.count_if(ok).alias("served"), F.count_if("is_error").alias("errors"), F.count_if(labelled).alias("labelled"),
+        F.count_if(labelled & (served_prediction() == F.col("label"))).alias("correct"),
+        F.sum(latency).alias("latency_sum"), F.count(latency).alias("latency_n"),
     ]
 
 
-def start_ab_metrics(log: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Running A/B metrics per model and arm; each micro-batch replaces the
-    metrics table with the updated totals (the state holds one row per arm)."""
-    totals = deduplicated(log).groupBy("model", "arm").agg(*arm_aggregates())
+def _totals(spark: SparkSession, sink: str, *keys: str) -> DataFrame:
+    names = ["served", "errors", "labelled", "correct", "latency_sum", "latency_n"]
+    rows = spark.read.parquet(f"{sink}/sums")
+    return rows.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+def _mean_latency() -> Column:
+    return (F.col("latency_sum") / F.nullif(F.col("latency_n"), F.lit(0))).alias("mean_latency_ms")
 
 
-def ab_metrics_table(spark: SparkSession, table: str) -> DataFrame:
-    m = spark.read.parquet(table).where(F.col("requests") > 0)
-    return m.select("model", "arm", F.col("requests").cast("bigint"), "accuracy", "mean_latency_ms",
-                    F.col("errors").cast("bigint"),
-                    (F.col("errors") / (F.col("requests") + F.col("errors"))).alias("error_rate"))
+def start_ab_metrics(log: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Running A/B sums per model and arm."""
+    return _start(log, sink, checkpoint, lambda new: new.groupBy("model", "arm").agg(*_sums()))
 
 
-def start_hourly_traffic(log: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS) -> StreamingQuery:
-    """Hourly windows of request time per model and arm.  Each micro-batch
-    writes the windows it changed to ``batch=N``; windows older than the
-    lateness limit are final and leave the state."""
-    hourly = (
-        deduplicated(log, lateness)
-        .groupBy(F.window("ts", "1 hour").alias("w"), "model", "arm")
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if("is_error").alias("errors"),
-             F.sum(F.when(~F.col("is_error"), F.col("latency_ms"))).alias("latency_sum"),
-             F.count(F.when(~F.col("is_error"), F.col("latency_ms"))).alias("latency_n"))
-        .select(F.col("w.start").alias("window_start"), "model", "arm", "requests", "errors",
-                "latency_sum", "latency_n")
+def ab_metrics_table(spark: SparkSession, sink: str) -> DataFrame:
+    """A/B metrics of all requests so far."""
+    return _totals(spark, sink, "model", "arm").where("served > 0").select(
+        "model", "arm", F.col("served").alias("requests"), (F.col("correct") / F.nullif(F.col("labelled"), F.lit(0))).alias("accuracy"),
+        _mean_latency(), "errors", (F.col("errors") / (F.col("served") + F.col("errors"))).alias("error_rate"),
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    return _start(hourly.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+def start_hourly_traffic(log: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Running sums per hour of request time, model and arm."""
+    hour = F.date_trunc("hour", "ts").alias("window_start")
+    return _start(log, sink, checkpoint, lambda new: new.groupBy(hour, "model", "arm").agg(*_sums()))
 
 
 def hourly_traffic_table(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest emitted version of every window."""
-    if not list_dirs(spark, sink):
-        raise ValueError(f"nothing emitted under {sink}")
-    rows = spark.read.parquet(sink)
-    latest = rows.groupBy("window_start", "model", "arm").agg(
-        F.max_by(F.struct("requests", "errors", "latency_sum", "latency_n"), "batch").alias("v"))
-    return latest.select(
-        "window_start", "model", "arm", F.col("v.requests").cast("bigint").alias("requests"),
-        F.col("v.errors").cast("bigint").alias("errors"),
-        (F.col("v.latency_sum") / F.nullif(F.col("v.latency_n"), F.lit(0))).alias("mean_latency_ms"),
-    )
+    """Hourly traffic of all requests so far."""
+    return _totals(spark, sink, "window_start", "model", "arm").select(
+        "window_start", "model", "arm", (F.col("served") + F.col("errors")).alias("requests"), "errors", _mean_latency())
 
 
 # ---------------------------------------------------------------------------
