@@ -51,9 +51,11 @@ def csv_fields(line) -> Column:
     is cut at its quotes and the commas of every second piece are set aside, so
     the work grows with the line only.
     """
-    pieces = F.split(_col(line), '"', -1)
-    quoted = lambda i: (F.size(pieces) - i) % 2 == 0
-    plain = F.transform(pieces, lambda p, i: F.when(quoted(i), F.translate(p, ",", _QUOTED_COMMA)).otherwise(p))
+    # The pieces are bound as one element, else they would be split anew for each.
+    set_aside = lambda pieces: F.transform(
+        pieces, lambda p, i: F.when((F.size(pieces) - i) % 2 == 0, F.translate(p, ",", _QUOTED_COMMA)).otherwise(p)
+    )
+    plain = F.get(F.transform(F.array(F.split(_col(line), '"', -1)), set_aside), 0)
     return F.transform(F.split(F.array_join(plain, ""), ",", -1), lambda p: F.translate(p, _QUOTED_COMMA, ","))
 
 
