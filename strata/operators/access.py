@@ -1,22 +1,15 @@
-"""Row filters, column masks and tag-driven policies as DataFrame transforms.
-
-A protected table is published as a view whose plan applies the reader's
-filter and masks; readers query the view, never the base table.  Views are
-only a boundary for readers who cannot reach the base table, and the reader's
-identity is trusted as given.  Unknown readers have no groups, so filters fail
-closed.
-
-Memberships and entitlements are metadata: the reader's own groups (one row)
-are resolved once on the driver and folded into the plan as literals, so the
-filter on the data is a plain predicate or a semi-join that Catalyst can
-push down and Spark can plan as a size-checked broadcast.
+"""Memberships, masks, bindings, audits and inherited tags of protected tables.
+
+Views that follow a reader's current groups are in ``strata.operators.readers``.
+They are only a boundary for readers who cannot reach the base table, and the
+reader's identity is trusted as given.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import mask_email
@@ -40,77 +33,6 @@ def memberships(principals: DataFrame) -> DataFrame:
     )
 
 
-def reader_groups(principals: DataFrame, reader: str) -> list[str]:
-    """The reader's groups; an unknown reader or a NULL array has none."""
-    rows = (
-        principals.where(F.col("principal") == F.lit(reader))
-        .select(F.explode("groups").alias("g"))
-        .where(F.col("g").isNotNull())
-        .distinct()
-        .collect()
-    )
-    return sorted(r["g"] for r in rows)
-
-
-def is_member(groups: Sequence[str], group: str | Column) -> Column:
-    """Membership test folded to a constant once the groups are known."""
-    arr = F.array(*[F.lit(g) for g in groups]).cast("array<string>")
-    target = F.lit(group) if isinstance(group, str) else group
-    return F.array_contains(arr, target)
-
-
-# ---------------------------------------------------------------- row filters
-
-
-def row_filter_list(
-    df: DataFrame,
-    column: str,
-    allowed: Sequence[str],
-    groups: Sequence[str],
-    bypass_group: str = FULL_ACCESS_GROUP,
-) -> DataFrame:
-    """Keep every row for the bypass group, else rows whose value is listed.
-
-    Matching is exact; a NULL value is never listed.
-    """
-    if bypass_group in groups:
-        return df
-    return df.where(F.col(column).isin(list(allowed)))
-
-
-def granted_values(entitlements: DataFrame, groups: Sequence[str], value_col: str = "states") -> DataFrame:
-    """Distinct values granted to any of the groups (NULL elements dropped)."""
-    return (
-        entitlements.where(F.col("group_name").isin(list(groups)))
-        .select(F.explode(value_col).alias("_granted"))
-        .where(F.col("_granted").isNotNull())
-        .distinct()
-    )
-
-
-def row_filter_mapped(
-    df: DataFrame,
-    column: str,
-    entitlements: DataFrame,
-    groups: Sequence[str],
-    bypass_group: str = FULL_ACCESS_GROUP,
-    value_col: str = "states",
-) -> DataFrame:
-    """Rows whose value any of the reader's groups is entitled to.
-
-    The entitlement arrays are exploded and deduplicated first, so the filter
-    is a left-semi equi-join: repeated entitlement rows never duplicate a data
-    row, and the small granted side can be broadcast by the planner's size
-    check instead of a nested-loop ``array_contains``.
-    """
-    if bypass_group in groups:
-        return df
-    if not groups:
-        return df.where(F.lit(False))
-    granted = granted_values(entitlements, groups, value_col)
-    return df.join(granted, df[column] == granted["_granted"], "left_semi")
-
-
 # ---------------------------------------------------------------- masks
 
 
@@ -125,27 +47,6 @@ def mask_columns(df: DataFrame, masks: dict[str, callable]) -> DataFrame:
     return df.select(*out)
 
 
-def mask_unless_member(c: Column, mask, groups: Sequence[str], group: str = FULL_ACCESS_GROUP) -> Column:
-    """Clear value for members of ``group``, masked value for everyone else."""
-    return c if group in groups else mask(c)
-
-
-def protected_view(
-    people: DataFrame,
-    entitlements: DataFrame,
-    groups: Sequence[str],
-    state_column: str = "state",
-    email_column: str = "email",
-) -> DataFrame:
-    """The reader's secured rows: the mapped filter decides on clear values,
-    then the e-mail mask is applied, so any predicate the reader adds on top
-    of the view sees masked values only."""
-    visible = row_filter_mapped(people, state_column, entitlements, groups)
-    return mask_columns(
-        visible, {email_column: lambda c: mask_unless_member(c, mask_email, groups)}
-    )
-
-
 def publish(df: DataFrame, view: str) -> DataFrame:
     """Bind a secured plan to a name: every read of ``view`` applies it.
 
@@ -354,24 +255,3 @@ def resolve_masked_columns(
         (F.col("securable_type") == "COLUMN") & (F.col("tag_key") == F.lit(column_key))
     ).select("securable_name", "column_name")
     return cols.join(tables, "securable_name", "left_semi").distinct()
-
-
-def policy_applies(
-    assignments: DataFrame, scope: str, table: str, table_key: str, table_value: str
-) -> bool:
-    """Whether a policy scoped to ``scope`` (catalog, schema or table name)
-    whose condition is ``table_key = table_value`` covers ``table``."""
-    if not (table == scope or table.startswith(scope + ".")):
-        return False
-    hit = (
-        effective_tags(assignments)
-        .where(
-            (F.col("securable_type") == "TABLE")
-            & (F.col("securable_name") == F.lit(table))
-            & (F.col("tag_key") == F.lit(table_key))
-            & (F.col("tag_value") == F.lit(table_value))
-        )
-        .limit(1)
-        .count()
-    )
-    return hit > 0

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import mask_email
-from strata.operators import access
-from strata.session import read_table
+from strata.operators import access, readers
+from strata.session import read_table, table_path, utc
 from strata.sources.tables import Lake
 from strata.plans.sql import typed
 
@@ -24,34 +24,43 @@ STATIC_STATES = ["Kentucky", "Texas", "Indiana"]
 # Governed key for table sensitivity and its allowed values, case-sensitive.
 SENSITIVITY_KEY = "table_sensitivity"
 SENSITIVITY_VALUES = ["CONFIDENTIAL", "PII", "HIGHLYSENSITIVE", "P", "GB", "HP", "PHI"]
-# The catalog-wide e-mail masking policy.
-EMAIL_POLICY = {
-    "catalog": "lake",
-    "table_key": SENSITIVITY_KEY,
-    "table_value": "PII",
-    "column_key": "class.email_address",
-}
+EMAIL_TAG = "class.email_address"
 PEOPLE_TABLE = "lake.crm.pii_people"
 PEOPLE_VIEW = "pii_people"
 
 
-def _groups(spark: SparkSession, sf_dir: str, reader: str) -> list[str]:
-    return access.reader_groups(read_table(spark, sf_dir, "principals"), reader)
+# The catalog-wide e-mail mask, which covers every reader.
+EMAIL_POLICY = readers.Policy("email_mask", "lake", (SENSITIVITY_KEY, "PII"), mask=readers.MASK_EMAIL, mask_tag=EMAIL_TAG)
+
+
+def _relation(spark: SparkSession, sf_dir: str, name: str) -> str:
+    utc(spark)
+    return readers.parquet_relation(table_path(sf_dir, name))
+
+
+def _entitled(spark: SparkSession, sf_dir: str, reader: str) -> str:
+    """Condition for the rows that the reader's groups are entitled to; all rows for full access."""
+    principals = _relation(spark, sf_dir, "principals")
+    mapped = readers.entitled_rows("state", _relation(spark, sf_dir, "group_states"), principals, reader)
+    return f"{readers.member(principals, reader)} OR {mapped}"
+
+
+def _clear_for_members(spark: SparkSession, sf_dir: str, reader: str) -> dict[str, str]:
+    readers.register_masks(spark)
+    privileged = readers.member(_relation(spark, sf_dir, "principals"), reader)
+    return {"email": f"CASE WHEN {privileged} THEN email ELSE {readers.MASK_EMAIL}(email) END"}
 
 
 def state_row_filter_static(spark: SparkSession, sf_dir: str, reader: str = DEFAULT_READER) -> DataFrame:
     """pii_people as the reader sees it through the fixed state list."""
-    people = read_table(spark, sf_dir, "pii_people")
-    groups = _groups(spark, sf_dir, reader)
-    return access.publish(access.row_filter_list(people, "state", STATIC_STATES, groups), PEOPLE_VIEW)
+    privileged = readers.member(_relation(spark, sf_dir, "principals"), reader)
+    rows = f"{privileged} OR {readers.listed_rows('state', STATIC_STATES)}"
+    return readers.publish_view(spark, PEOPLE_VIEW, _relation(spark, sf_dir, "pii_people"), [rows])
 
 
 def state_row_filter_mapped(spark: SparkSession, sf_dir: str, reader: str = DEFAULT_READER) -> DataFrame:
     """pii_people rows whose state any of the reader's groups is entitled to."""
-    people = read_table(spark, sf_dir, "pii_people")
-    groups = _groups(spark, sf_dir, reader)
-    ent = read_table(spark, sf_dir, "group_states")
-    return access.publish(access.row_filter_mapped(people, "state", ent, groups), PEOPLE_VIEW)
+    return readers.publish_view(spark, PEOPLE_VIEW, _relation(spark, sf_dir, "pii_people"), [_entitled(spark, sf_dir, reader)])
 
 
 def email_mask_all_readers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,20 +71,14 @@ def email_mask_all_readers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def email_mask_unless_member(spark: SparkSession, sf_dir: str, reader: str = DEFAULT_READER) -> DataFrame:
     """Clear e-mails for full-access readers, masked for everyone else."""
-    people = read_table(spark, sf_dir, "pii_people")
-    groups = _groups(spark, sf_dir, reader)
-    masked = access.mask_columns(
-        people, {"email": lambda c: access.mask_unless_member(c, mask_email, groups)}
-    )
-    return access.publish(masked, PEOPLE_VIEW)
+    return readers.publish_view(spark, PEOPLE_VIEW, _relation(spark, sf_dir, "pii_people"), masks=_clear_for_members(spark, sf_dir, reader))
 
 
 def protected_people_view(spark: SparkSession, sf_dir: str, reader: str = DEFAULT_READER) -> DataFrame:
     """The reader's secured view: mapped state filter, then conditional mask."""
-    people = read_table(spark, sf_dir, "pii_people")
-    groups = _groups(spark, sf_dir, reader)
-    ent = read_table(spark, sf_dir, "group_states")
-    return access.publish(access.protected_view(people, ent, groups), PEOPLE_VIEW)
+    return readers.publish_view(
+        spark, PEOPLE_VIEW, _relation(spark, sf_dir, "pii_people"), [_entitled(spark, sf_dir, reader)], _clear_for_members(spark, sf_dir, reader)
+    )
 
 
 def visible_rows_per_principal(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,14 +110,11 @@ def effective_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tag_policy_email_mask(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Columns the catalog-wide e-mail policy masks; publishes pii_people with
     those masks applied for every reader."""
+    readers.register_masks(spark)
     tags = read_table(spark, sf_dir, "tag_assignments")
-    masked = access.resolve_masked_columns(tags, **EMAIL_POLICY).cache()
-    people_cols = [
-        r["column_name"] for r in masked.where(F.col("securable_name") == PEOPLE_TABLE).collect()
-    ]
-    people = read_table(spark, sf_dir, "pii_people")
-    access.publish(access.mask_columns(people, {c: mask_email for c in people_cols}), PEOPLE_VIEW)
-    return masked
+    people, principals = _relation(spark, sf_dir, "pii_people"), _relation(spark, sf_dir, "principals")
+    readers.publish_with_policies(spark, PEOPLE_VIEW, people, PEOPLE_TABLE, [EMAIL_POLICY], tags, principals, DEFAULT_READER)
+    return access.resolve_masked_columns(tags, EMAIL_POLICY.scope, *EMAIL_POLICY.tag, EMAIL_TAG)
 
 
 def tag_policy_row_filter(
@@ -123,20 +123,19 @@ def tag_policy_row_filter(
     reader: str = DEFAULT_READER,
     scope: str = "lake.crm",
     table_value: str = "PII",
+    exempt: tuple[str, ...] = (),
 ) -> DataFrame:
     """Rows of pii_people a reader keeps under a tag-driven row-filter policy.
 
     The policy is scoped to a catalog, schema or table name and applies the
     mapped state filter to tables whose effective sensitivity tag equals
-    ``table_value``; tables it does not cover are returned unfiltered.
+    ``table_value``.  Tables it does not cover, and readers or groups that are
+    ``exempt``, are not filtered.
     """
+    policy = readers.Policy("entitled_states", scope, (SENSITIVITY_KEY, table_value), row_filter=_entitled(spark, sf_dir, reader), exempt=exempt)
+    people, principals = _relation(spark, sf_dir, "pii_people"), _relation(spark, sf_dir, "principals")
     tags = read_table(spark, sf_dir, "tag_assignments")
-    people = read_table(spark, sf_dir, "pii_people")
-    if not access.policy_applies(tags, scope, PEOPLE_TABLE, SENSITIVITY_KEY, table_value):
-        return access.publish(people, PEOPLE_VIEW)
-    groups = _groups(spark, sf_dir, reader)
-    ent = read_table(spark, sf_dir, "group_states")
-    return access.publish(access.row_filter_mapped(people, "state", ent, groups), PEOPLE_VIEW)
+    return readers.publish_with_policies(spark, PEOPLE_VIEW, people, PEOPLE_TABLE, [policy], tags, principals, reader)
 
 
 def reader_group_memberships(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions import mask_email
+from strata.functions import mask_email, register_sql_function
 from strata.operators import access as ops
+from strata.operators import readers
 from strata.plans import access
 from tests.oracle import assert_same, duck
 
@@ -40,18 +41,26 @@ def test_mask_cases(spark):
     assert got == ["***@y.z", "***@b", "***@", None, None, "***@ Dom.COM"]
 
 
-def _people(spark):
-    # Made-up people rows and entitlements for reader cases.
-    people = spark.createDataFrame(
-        [(1, "Texas", "a@x"), (2, "texas", "b@x"), (3, "Ohio", "c@x"), (4, None, "d@x"), (5, "Utah", "e@x")],
-        "id bigint, state string, email string",
-    )
-    ent = spark.createDataFrame(
-        [("gulf", ["Texas"]), ("gulf", ["Texas"]), ("lakes", ["Ohio", "Ohio"]), ("aud", ["Utah", None]),
-         ("empty", [])],
-        "group_name string, states array<string>",
-    )
-    return people, ent
+READER = "r@test"
+
+
+@pytest.fixture
+def people(spark, tmp_path):
+    """Made-up people, entitlements and one reader's groups, stored as tables."""
+    def store(name, rows, ddl):
+        path = str(tmp_path / f"{name}.parquet")
+        spark.createDataFrame(rows, ddl).write.mode("overwrite").parquet(path)
+        return readers.parquet_relation(path)
+
+    def groups(*rows):
+        return store("principals", list(rows), "principal string, groups array<string>")
+
+    store("pii_people", [(1, "Texas", "a@x"), (2, "texas", "b@x"), (3, "Ohio", "c@x"), (4, None, "d@x"), (5, "Utah", "e@x")],
+          "id bigint, state string, email string")
+    store("group_states", [("gulf", ["Texas"]), ("gulf", ["Texas"]), ("lakes", ["Ohio", "Ohio"]), ("aud", ["Utah", None]), ("empty", [])],
+          "group_name string, states array<string>")
+    groups((READER, ["gulf"]))
+    return str(tmp_path), groups
 
 
 @pytest.mark.parametrize(
@@ -60,38 +69,93 @@ def _people(spark):
         (["full_access_group"], [1, 2, 3, 4, 5]),
         (["gulf"], [1]),
         (["gulf", "lakes"], [1, 3]),
-        (["aud", "gulf"], [1, 5]),
+        (["aud", None, "gulf"], [1, 5]),
         ([], []),
+        (None, []),
         (["empty"], []),
     ],
 )
-def test_mapped_filter_readers(spark, groups, ids):
-    people, ent = _people(spark)
-    got = sorted(r.id for r in ops.row_filter_mapped(people, "state", ent, groups).collect())
-    assert got == ids
+def test_mapped_filter_readers(spark, people, groups, ids):
+    folder, set_groups = people
+    set_groups((READER, groups), ("other@test", ["full_access_group"]))
+    assert sorted(r.id for r in access.state_row_filter_mapped(spark, folder, READER).collect()) == ids
+
+
+@pytest.mark.parametrize("job", [access.state_row_filter_static, access.state_row_filter_mapped, access.protected_people_view, access.tag_policy_row_filter])
+def test_published_view_follows_current_groups(spark, people, job):
+    folder, set_groups = people
+    spark.createDataFrame([("TABLE", access.PEOPLE_TABLE, None, "table_sensitivity", "PII")], TAGS).write.parquet(f"{folder}/tag_assignments.parquet")
+    set_groups((READER, ["full_access_group"]))
+    job(spark, folder, READER)
+    visible = lambda: {r.id for r in spark.sql(f"SELECT id FROM {access.PEOPLE_VIEW}").collect()}
+    assert visible() == {1, 2, 3, 4, 5}
+    set_groups(("other@test", ["full_access_group"]))
+    assert visible() == ({1} if job is access.state_row_filter_static else set())
+
+
+def test_masked_view_hides_clear_predicate(spark, people):
+    folder, _ = people
+    view = access.protected_people_view(spark, folder, READER)
+    assert spark.sql("SELECT * FROM pii_people WHERE email = 'a@x'").count() == 0
+    assert spark.sql("SELECT * FROM pii_people WHERE email = '***@x'").count() == 1
+    assert view.columns == ["id", "state", "email"]
+
+
+def test_mapped_filter_plans_no_nested_loop(spark, people):
+    plan = access.state_row_filter_mapped(spark, people[0], READER)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan
 
 
-def test_masked_view_hides_clear_predicate(spark):
-    people, ent = _people(spark)
-    view = ops.publish(ops.protected_view(people, ent, ["gulf"]), "people_secured")
-    assert spark.sql("SELECT * FROM people_secured WHERE email = 'a@x'").count() == 0
-    assert spark.sql("SELECT * FROM people_secured WHERE email = '***@x'").count() == 1
-    ops.publish(people, "people_secured")
-    assert spark.table("people_secured").count() == 5
-    assert view.columns == people.columns
+TAGS = "securable_type string, securable_name string, column_name string, tag_key string, tag_value string"
 
 
-def test_mapped_filter_plans_no_nested_loop(spark):
-    people, ent = _people(spark)
-    plan = ops.row_filter_mapped(people, "state", ent, ["gulf", "lakes"])._jdf.queryExecution().executedPlan().toString()
-    assert "NestedLoop" not in plan
+def _with_policies(spark, folder, policies):
+    """The made-up people under policies for a table tagged by its catalog."""
+    readers.register_masks(spark)
+    register_sql_function(spark, "mask_all", "value STRING", "STRING", "'?'")
+    tags = spark.createDataFrame([("CATALOG", "lake", None, "kind", "PII"), ("COLUMN", "lake.crm.people", "email", "mail", None)], TAGS)
+    people, principals = (readers.parquet_relation(f"{folder}/{t}.parquet") for t in ("pii_people", "principals"))
+    return readers.publish_with_policies(spark, "people_governed", people, "lake.crm.people", policies, tags, principals, READER)
+
+
+def test_policies_combine_filters_and_spare_exempt_readers(spark, people):
+    folder, set_groups = people
+    rule = lambda name, condition, **more: readers.Policy(name, "lake.crm", ("kind", "PII"), row_filter=condition, **more)
+    ids = lambda *policies: sorted(r.id for r in _with_policies(spark, folder, policies).collect())
+    assert ids(rule("a", "id > 1"), rule("b", "id < 4")) == [2, 3]
+    assert ids(rule("a", "id > 1"), rule("b", "id < 4", exempt=("gulf",))) == [2, 3, 4, 5]
+    assert ids(rule("a", "id > 1", exempt=(READER,))) == [1, 2, 3, 4, 5]
+    assert ids(rule("a", "id > 1", readers=("lakes",))) == [1, 2, 3, 4, 5]
+    assert ids(rule("a", "id > 1", readers=("gulf",))) == [2, 3, 4, 5]
+    assert ids(readers.Policy("other", "lake.cr", ("kind", "PII"), row_filter="false")) == [1, 2, 3, 4, 5]
+    set_groups(("other@test", ["gulf"]))
+    assert ids(rule("a", "id > 1", readers=("lakes",), exempt=("gulf",))) == [2, 3, 4, 5]
+
+
+def test_different_masks_on_one_column_are_an_error(spark, people):
+    mask = lambda name, function, **more: readers.Policy(name, "lake", ("kind", "PII"), mask=function, mask_tag="mail", **more)
+    emails = lambda *policies: [r.email for r in _with_policies(spark, people[0], policies).orderBy("id").limit(1).collect()]
+    assert emails(mask("a", "mask_email"), mask("b", "mask_email")) == ["***@x"]
+    assert emails(mask("a", "mask_email", exempt=("gulf",)), mask("b", "mask_all")) == ["?"]
+    with pytest.raises(Exception, match="several masks cover column email"):
+        emails(mask("a", "mask_email"), mask("b", "mask_all"))
+
+
+def test_row_filter_policy_keeps_entitled_states(spark, people):
+    folder, _ = people
+    spark.createDataFrame([("SCHEMA", "lake.crm", None, "table_sensitivity", "PII")], TAGS).write.parquet(f"{folder}/tag_assignments.parquet")
+    ids = lambda **more: sorted(r.id for r in access.tag_policy_row_filter(spark, folder, READER, **more).collect())
+    assert ids() == [1]
+    assert ids(exempt=("gulf",)) == [1, 2, 3, 4, 5]
+    assert ids(table_value="PHI") == [1, 2, 3, 4, 5]
+    assert ids(scope="lake.sales") == [1, 2, 3, 4, 5]
 
 
 def test_secured_view_bindings(spark):
-    people, ent = _people(spark)
+    people = spark.createDataFrame([(i, "Texas" if i == 1 else "Ohio", "a@x" if i == 1 else "b@x") for i in range(1, 6)], "id bigint, state string, email string")
     view = ops.SecuredView(people, "people_bound")
     assert spark.table("people_bound").count() == 5
-    view.set_row_filter(lambda df: ops.row_filter_list(df, "state", ["Texas"], ["reader_group"]))
+    view.set_row_filter(lambda df: df.where(readers.listed_rows("state", ["Texas"])))
     assert [r.id for r in spark.table("people_bound").collect()] == [1]
     view.set_mask("email", mask_email)
     assert [r.email for r in spark.table("people_bound").collect()] == ["***@x"]
