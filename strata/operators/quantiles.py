@@ -1,12 +1,9 @@
-"""Exact and approximate quantiles that stay bounded per group.
+"""Exact quantiles that never gather a group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 task, which fails when one group holds a large share of the data.
-``exact_percentile`` instead uses a sketch (``percentile_approx``) to find a
-narrow value bracket around the wanted rank, counts the values below it and
-sorts only the values inside it: memory per group is a small fraction of the
-group.  Groups whose bracket misses the rank (possible only when the sketch
-guarantee is loose on tiny groups) are recomputed with the exact aggregate.
+``exact_percentile`` takes a narrow value bracket around the wanted rank from a
+sketch, counts the distinct values inside it, and finds the rank by running sums.
 """
 
 from __future__ import annotations
@@ -16,55 +13,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.drift import running_sums
 from strata.session import materialize
 
+ACCURACY = 20000
+#: Half the bracket's width in units of the sketch's largest rank error.
+MARGIN = 4
 
-def bracket_aggs(value, q: float, accuracy: int = 20000, margin: int = 4) -> list:
+
+def bracket_aggs(value, q: float) -> list:
     """Aggregates ``_k`` (non-NULL count) and ``_b`` (a value bracket around
-    the q-quantile from a sketch), to add to any ``groupBy`` over the data."""
+    the q-quantile from a sketch), to add to any ``groupBy`` over the data.
+
+    In groups of few values a bracket of ranks may miss the interpolated
+    position, so there it is NULL and takes in everything."""
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    lo_q = max(0.0, q - margin / accuracy)
-    hi_q = min(1.0, q + margin / accuracy)
-    return [F.count(v).alias("_k"), F.percentile_approx(v, F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias("_b")]
+    ends = [F.lit(max(0.0, q - MARGIN / ACCURACY)), F.lit(min(1.0, q + MARGIN / ACCURACY))]
+    bracket = F.when(F.count(v) > 2 * ACCURACY, F.percentile_approx(v, F.array(*ends), ACCURACY))
+    return [F.count(v).alias("_k"), bracket.alias("_b")]
 
 
 def resolve_percentile(vals: DataFrame, bounds: DataFrame, by: Sequence[str], q: float,
                        alias: str) -> DataFrame:
     """Exact q-quantiles from ``vals`` ``(by..., _v)`` and per-group
-    ``bounds`` ``(by..., _k, _b)``: counts below the bracket and sorts only
-    the values inside it; groups the bracket misses use the exact aggregate."""
-    lo, hi = F.col("_b")[0], F.col("_b")[1]
-    inside = (
-        vals.join(bounds.select(*by, "_k", "_b").where(F.col("_k") > 0), list(by))
-        .groupBy(*by)
-        .agg(
-            F.first("_k").alias("_k"),
-            F.count_if(F.col("_v") < lo).alias("_below"),
-            F.sort_array(F.collect_list(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v"))))
-            .alias("_in"),
-        )
-    )
+    ``bounds`` ``(by..., _k, _b)``.  Values below the bracket count at its lower
+    end, those above it not at all."""
+    by = list(by)
+    near = vals.join(bounds.select(*by, "_k", "_b"), by).where(F.col("_b").isNull() | (F.col("_v") <= F.col("_b")[1]))
+    counts = near.groupBy(*by, "_k", F.greatest("_v", F.col("_b")[0]).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     pos = F.lit(q) * (F.col("_k") - 1)
-    r0 = F.floor(pos).cast("int")
-    r1 = F.ceil(pos).cast("int")
-    ok = (F.col("_below") <= r0) & (r1 < F.col("_below") + F.size("_in"))
-    v0 = F.get(F.col("_in"), r0 - F.col("_below"))
-    v1 = F.get(F.col("_in"), r1 - F.col("_below"))
-    resolved = inside.select(*by, ok.alias("_ok"), (v0 + (pos - r0) * (v1 - v0)).alias(alias)).cache()
-    misses = resolved.where(~F.col("_ok")).select(*by)
-    good = resolved.where(F.col("_ok")).select(*by, alias)
-    if misses.isEmpty():
-        return good
-    redo = vals.join(misses, list(by), "left_semi").groupBy(*by).agg(F.percentile("_v", q).alias(alias))
-    return good.unionByName(redo)
+    at = lambda rank: F.min(F.when(F.col("cum__n") > rank, F.col("_v")))
+    ends = running_sums(counts, by, "_v", ["_n"]).groupBy(*by, "_k").agg(at(F.floor(pos)).alias("_low"), at(F.ceil(pos)).alias("_high"))
+    return ends.select(*by, (F.col("_low") + (pos - F.floor(pos)) * (F.col("_high") - F.col("_low"))).alias(alias))
 
 
 def exact_percentile(df: DataFrame, by: Sequence[str], value: str, q: float,
-                     alias: str = "percentile", accuracy: int = 20000,
-                     margin: int = 4) -> DataFrame:
+                     alias: str = "percentile") -> DataFrame:
     """``(by..., alias)``: the q-quantile with linear interpolation between
     closest ranks (position q * (k - 1) of the sorted non-NULL values),
     identical to ``percentile`` and NumPy's default."""
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    bounds = materialize(vals.groupBy(*by).agg(*bracket_aggs("_v", q, accuracy, margin)))
+    bounds = materialize(vals.groupBy(*by).agg(*bracket_aggs("_v", q)))
     return resolve_percentile(vals, bounds, by, q, alias)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from strata.functions import unit_hash
 from strata.operators import metrics
-from strata.operators.drift import rank_bounded_quantiles
 from strata.operators.joins import hot_keys, lookup_join
 from strata.operators.quantiles import bracket_aggs, resolve_percentile
 from strata.session import materialize, read_table
@@ -283,15 +282,14 @@ def rollout_traffic_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def latency_p95_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Approximate daily p95 latency per model and arm, within 1% of the
-    group's count in rank (a sketch, checked in one counting pass).  Requests
-    without a latency count as requests."""
-    keys = ["model", "arm", "day"]
-    reqs = requests(_log(spark, sf_dir)).where(~F.col("is_error"))
-    values = reqs.select("model", "arm", F.to_date("ts").alias("day"), F.col("latency_ms").alias("value"))
-    counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"))
-    q = rank_bounded_quantiles(values.where("value IS NOT NULL"), keys, [0.95], rel_tol=0.01, additive=False)
-    return counts.join(q.select(*keys, F.col("value").alias("p95_latency_ms")), keys, "left")
+    """Approximate daily p95 latency per model and arm, from a sketch whose rank
+    error is far below 1% of the group.  Requests without a latency count as
+    requests."""
+    return (
+        requests(_log(spark, sf_dir)).where(~F.col("is_error"))
+        .groupBy("model", "arm", F.to_date("ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.percentile_approx("latency_ms", 0.95, 10000).cast("double").alias("p95_latency_ms"))
+    )
 
 
 def distinct_samples_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

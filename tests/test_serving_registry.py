@@ -68,7 +68,7 @@ def test_distinct_samples_within_tolerance(spark, sf001):
 def test_exact_percentile_on_skewed_groups(spark):
     # Made-up values: one group holds most rows, one group has a single value,
     # and repeated values straddle the wanted rank.
-    rows = [("big", float(i % 997)) for i in range(50000)] + [("one", 3.0)] + \
+    rows = [("big", float(i % 997)) for i in range(50000)] + [("spread", i * 0.5) for i in range(60000)] + [("one", 3.0)] + \
            [("ties", v) for v in [1.0] * 10 + [2.0] * 10 + [None]]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.p for r in exact_percentile(df, ["g"], "v", 0.95, alias="p").collect()}
