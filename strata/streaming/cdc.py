@@ -1,142 +1,83 @@
 """Incremental change application: a stream of change batches merged into a
 versioned replica.
 
-Each micro-batch reads the newest committed replica version older than the
-batch, merges the batch's changes into it (see ``strata.operators.cdc``) and
-writes version ``v=<batch id>``.  A batch that is re-run after a failure or
-restart rewrites its own version from the same inputs, so the result is
-idempotent; the stream's checkpoint records which batches are done.
-
-For a large replica and small batches, the bucketed mode keeps one copy
-partitioned by key hash and rewrites only the buckets a batch touches.
+The replica is cut into buckets by a hash of the key.  A batch merges its changes
+with the stored rows of the buckets it touches (see ``strata.operators.cdc``) and
+writes those buckets to a new folder.  A small version file then lists the current
+folder of every bucket; writing it publishes the batch.  Nothing is replaced in
+place: after a crash before that, the last version still stands and the batch is
+merged again.  Merging a batch twice changes nothing.
+
+Older versions stay readable until their files expire in the storage.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import cdc
-from strata.session import materialize
-from strata.sources.files import exists, list_dirs
+from strata.sources.files import list_files, read_text, write_text
 
-VERSION_PREFIX = "v="
+STATE_SCHEMA = "id bigint, name string, age int, operation string, operation_date timestamp"
+#: Choose the number so that one bucket fits a task's memory.
+BUCKETS = 256
 
 
-def _version_name(batch_id: int) -> str:
-    return f"{VERSION_PREFIX}{batch_id:012d}"
+def versions(spark: SparkSession, state_root: str) -> list[str]:
+    """Names of the published versions, oldest first."""
+    return [name for name in list_files(spark, f"{state_root}/versions") if name.endswith(".json")]
 
 
-STATE_SCHEMA = "id bigint, name string, age int, operation string, operation_date timestamp"
+def _current(spark: SparkSession, state_root: str, buckets: int) -> tuple[int, dict]:
+    """Number and content of the newest version; a replica keeps its first number of buckets."""
+    published = versions(spark, state_root)
+    if not published:
+        return -1, {"buckets": buckets, "folders": {}}
+    return int(published[-1].removesuffix(".json")), json.loads(read_text(spark, f"{state_root}/versions/{published[-1]}"))
 
 
-def committed_versions(spark: SparkSession, state_root: str) -> list[str]:
-    return [
-        d for d in list_dirs(spark, state_root)
-        if d.startswith(VERSION_PREFIX) and exists(spark, f"{state_root}/{d}/_SUCCESS")
-    ]
+def _read(spark: SparkSession, state_root: str, folders: dict[str, str]) -> DataFrame | None:
+    paths = [f"{state_root}/data/{folder}/bucket={bucket}" for bucket, folder in folders.items()]
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else None
 
 
-def latest_version(spark: SparkSession, state_root: str, before: str | None = None) -> str | None:
-    """Newest committed version name (older than ``before`` if given)."""
-    names = [d for d in list_dirs(spark, state_root)
-             if d.startswith(VERSION_PREFIX) and (before is None or d < before)]
-    for d in reversed(names):
-        if exists(spark, f"{state_root}/{d}/_SUCCESS"):
-            return d
-    return None
+def _merge(changes: DataFrame, state_root: str, buckets: int) -> None:
+    spark = changes.sparkSession
+    number, version = _current(spark, state_root, buckets)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(version["buckets"])).cast("int")
+    touched = [str(r[0]) for r in cdc.normalize(changes).select(bucket).distinct().collect()]
+    if touched:
+        stored = _read(spark, state_root, {b: f for b, f in version["folders"].items() if b in touched})
+        folder = uuid.uuid4().hex
+        merged = cdc.merge_batch(stored, changes).withColumn("bucket", bucket)
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{state_root}/data/{folder}")
+        version["folders"] |= dict.fromkeys(touched, folder)
+    write_text(spark, f"{state_root}/versions/{number + 1:012d}.json", json.dumps(version))
 
 
-def read_state(spark: SparkSession, state_root: str, before: str | None = None) -> DataFrame | None:
-    """The newest committed version (older than ``before`` if given)."""
-    name = latest_version(spark, state_root, before)
-    if name is None:
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_root}/{name}")
+def seed(table: DataFrame, state_root: str, buckets: int = BUCKETS) -> None:
+    """Start a replica from a copied table ``(id, name, age, updated_at)``.
+
+    Later changes apply on top; changes older than a row's ``updated_at`` do not.
+    """
+    _merge(table.select("id", "name", "age", F.lit("INSERT").alias("operation"), F.col("updated_at").alias("operation_date")), state_root, buckets)
 
 
 def replica(spark: SparkSession, state_root: str) -> DataFrame:
     """The current rows of the replica's newest version."""
-    state = read_state(spark, state_root)
-    if state is None:
-        raise ValueError(f"no committed replica under {state_root}")
-    return cdc.current_rows(state)
-
-
-def merge_into(state_root: str):
-    """``foreachBatch`` function merging each batch into the versioned state."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        name = _version_name(batch_id)
-        prior = read_state(spark, state_root, before=name)
-        merged = cdc.merge_batch(prior, batch)
-        merged.write.mode("overwrite").parquet(f"{state_root}/{name}")
-
-    return merge
+    state = _read(spark, state_root, _current(spark, state_root, BUCKETS)[1]["folders"])
+    return cdc.current_rows(spark.createDataFrame([], STATE_SCHEMA) if state is None else state)
 
 
 def start_merge(changes: DataFrame, state_root: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True, buckets: int = BUCKETS) -> StreamingQuery:
     """Start merging a streaming change log into the replica under ``state_root``."""
-    writer = changes.writeStream.foreachBatch(merge_into(state_root)).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-# ---------------------------------------------------------------------------
-# Bucketed replica: each batch rewrites only the key buckets it touches.
-
-BUCKETS = 256
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
-
-
-def merge_into_buckets(state_root: str, buckets: int = BUCKETS):
-    """``foreachBatch`` function for a replica partitioned by key bucket.
-
-    The batch's changes are merged with the stored rows of the buckets they
-    touch (partition pruning reads only those), the merged buckets are
-    checkpointed and then replace exactly those partitions.  Re-running a
-    batch after a failure merges the same changes again, which changes
-    nothing, so no per-batch copy of the whole replica is needed; a log row
-    per batch records which buckets it rewrote.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = cdc.normalize(batch).select(*cdc.STATE_COLUMNS).withColumn("bucket", _bucket(buckets))
-        touched = [r[0] for r in changes.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        data = f"{state_root}/data"
-        prior = None
-        if exists(spark, data):
-            prior = (spark.read.schema(STATE_SCHEMA + ", bucket int").parquet(data)
-                     .where(F.col("bucket").isin(touched)).drop("bucket"))
-        merged = cdc.merge_batch(prior, changes.drop("bucket")).withColumn("bucket", _bucket(buckets))
-        merged = materialize(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(data))
-        log = spark.createDataFrame([(batch_id, len(touched))], "batch_id long, buckets_rewritten int")
-        log.write.mode("overwrite").parquet(f"{state_root}/log/{_version_name(batch_id)}")
-
-    return merge
-
-
-def start_bucketed_merge(changes: DataFrame, state_root: str, checkpoint: str, buckets: int = BUCKETS,
-                         available_now: bool = True) -> StreamingQuery:
-    writer = (changes.writeStream.foreachBatch(merge_into_buckets(state_root, buckets))
-              .option("checkpointLocation", checkpoint))
+    writer = changes.writeStream.foreachBatch(lambda batch, _: _merge(batch, state_root, buckets)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def bucketed_replica(spark: SparkSession, state_root: str) -> DataFrame:
-    state = spark.read.schema(STATE_SCHEMA + ", bucket int").parquet(f"{state_root}/data").drop("bucket")
-    return cdc.current_rows(state)

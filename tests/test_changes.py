@@ -1,6 +1,7 @@
 """Change-data jobs: SQL checks and the laws of change application."""
 
 import datetime as dt
+import json
 import random
 
 import pytest
@@ -82,7 +83,7 @@ def test_stream_merge_survives_restart(spark, tmp_path):
     run(1)
     got = rows_of_spark(stream_cdc.replica(spark, state))
     assert got == rows_of_spark(cdc.apply_snapshot(spark.createDataFrame(rows, SCHEMA)))
-    assert len(stream_cdc.committed_versions(spark, state)) >= 5
+    assert len(stream_cdc.versions(spark, state)) >= 5
 
 
 def test_bucketed_merge_survives_restart(spark, tmp_path):
@@ -96,6 +97,42 @@ def test_bucketed_merge_survives_restart(spark, tmp_path):
     for _ in range(2):
         stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 2)
                   .option("recursiveFileLookup", "true").parquet(str(landing)))
-        stream_cdc.start_bucketed_merge(stream, state, ckpt, buckets=4).awaitTermination()
-    got = rows_of_spark(stream_cdc.bucketed_replica(spark, state))
+        stream_cdc.start_merge(stream, state, ckpt, buckets=4).awaitTermination()
+    got = rows_of_spark(stream_cdc.replica(spark, state))
     assert got == rows_of_spark(cdc.apply_snapshot(spark.createDataFrame(rows, SCHEMA)))
+
+
+def _send(spark, tmp_path, rows, state):
+    """Stream made-up changes into the replica as one batch of a stream of their own."""
+    folder = str(tmp_path / f"changes-{len(list(tmp_path.iterdir()))}")
+    changes = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    changes.write.parquet(folder)
+    stream_cdc.start_merge(spark.readStream.schema(changes.schema).parquet(folder), state, f"{folder}-checkpoint", buckets=4).awaitTermination()
+
+
+def test_replica_starts_from_a_copied_table(spark, tmp_path):
+    state = str(tmp_path / "state")
+    table = spark.createDataFrame([(1, "ann", 19, _t(15)), (2, "bob", 31, _t(15)), (3, "cy", 26, _t(15))], "id bigint, name string, age int, updated_at timestamp")
+    stream_cdc.seed(table, state, buckets=4)
+    _send(spark, tmp_path, [(1, "ann", 20, "UPDATE", _t(16), 1), (2, None, None, "DELETE", _t(16), 1), (3, "old", 1, "UPDATE", _t(14), 1)], state)
+    assert {(r.id, r.name, r.age) for r in stream_cdc.replica(spark, state).collect()} == {(1, "ann", 20), (3, "cy", 26)}
+
+
+def test_crash_before_publishing_loses_nothing(spark, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+    _send(spark, tmp_path, [(i, "ann", 19, "INSERT", _t(15), 1) for i in range(20)], state)
+    change = [(1, "ann", 20, "UPDATE", _t(16), 2)]
+
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(stream_cdc, "write_text", crash)
+        with pytest.raises(Exception, match="made-up crash"):
+            _send(spark, tmp_path, change, state)
+    assert {r.age for r in stream_cdc.replica(spark, state).collect()} == {19}
+    _send(spark, tmp_path, change, state)
+    ages = {r.id: r.age for r in stream_cdc.replica(spark, state).collect()}
+    assert ages == {i: 20 if i == 1 else 19 for i in range(20)}
+    one, two = (json.loads((tmp_path / "state" / "versions" / v).read_text())["folders"] for v in stream_cdc.versions(spark, state))
+    assert sum(one[b] != two[b] for b in one) == 1
