@@ -39,7 +39,7 @@ def _lines(spark, sf_dir):
 
 def csv_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Data lines that do not fit their file's header, written to a quarantine table."""
-    lake = Lake.for_run(spark, "csv_quarantine")
+    lake = Lake.for_job(spark, "csv_quarantine")
     lake.overwrite(csv.rejected_lines(_lines(spark, sf_dir)), "rejected_lines")
     return lake.read("rejected_lines")
 

@@ -101,7 +101,7 @@ def refresh(spark: SparkSession, landed: DataFrame, lookup: DataFrame, lake: Lak
 
 
 def _run(spark: SparkSession, sf_dir: str) -> LayerRun:
-    lake = Lake.for_run(spark, "layers")
+    lake = Lake.for_job(spark, "layers")
     return refresh(spark, read_table(spark, sf_dir, "fake_rows"),
                    read_table(spark, sf_dir, "spend_lookup"), lake)
 
@@ -130,7 +130,7 @@ def silver_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     single checkpointed intermediate so silver is not recomputed per branch.
     """
     validity = [(n, c) for n, c, t in RULE_SET if t == "validity"]
-    lake = Lake.for_run(spark, "quarantine")
+    lake = Lake.for_job(spark, "quarantine")
     silver = silver_rows(read_table(spark, sf_dir, "fake_rows"))
     lake.overwrite(silver.withColumn("failed_rules", failed_rules(validity)), "checked")
     checked = lake.read("checked")

@@ -98,11 +98,11 @@ def champion_challenger_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
         )).alias("s"),
     ).select("model", "label", "arm", "latency_ms", "s.side", "s.prediction")
     served = F.col("arm") == F.col("side")
-    cells = sides.groupBy("model", "side", "label", "prediction").agg(
+    cells = materialize(sides.groupBy("model", "side", "label", "prediction").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.when(served, F.col("latency_ms"))).alias("_lat_sum"),
         F.count(F.when(served, F.col("latency_ms"))).alias("_lat_n"),
-    ).cache()
+    ))
     quality = metrics.weighted_metrics(cells.select("model", "side", "label", "prediction", "requests"),
                                        ["model", "side"])
     latency = cells.groupBy("model", "side").agg(

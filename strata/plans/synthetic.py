@@ -70,6 +70,6 @@ def synthetic_people(spark: SparkSession, sf_dir: str, n: int = 10000, seed: int
     people = synthetic.synthetic_people(spark, n, seed, as_of)
     wanted = stand_in_schema(spark, sf_dir, "pii_people", id_type="bigint")
     people = people.select(*[people[f.name].cast(f.dataType).alias(f.name) for f in wanted.fields])
-    lake = Lake.for_run(spark, "synthetic_people")
+    lake = Lake.for_job(spark, "synthetic_people")
     lake.overwrite(people, "pii_people")
     return lake.read("pii_people")
