@@ -102,10 +102,6 @@ def format_epoch_ms(c, fmt: str = "yyyy-MM-dd HH:mm") -> Column:
     return F.date_format(F.timestamp_millis(_col(c)), fmt)
 
 
-def utc_day(ts) -> Column:
-    return F.to_date(_col(ts))
-
-
 # ---------------------------------------------------------------- small helpers
 
 

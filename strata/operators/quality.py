@@ -91,16 +91,6 @@ class RuleObserver:
         ]
 
 
-def rules_for_tag(rule_set: DataFrame, tag: str) -> list[tuple[str, str]]:
-    """Rules ``(name, constraint)`` whose tag equals ``tag`` exactly.
-
-    The rule set is a small metadata table ``(name, constraint, tag)``; only
-    it is brought to the driver, never the data the rules check.
-    """
-    rows = rule_set.where(F.col("tag") == F.lit(tag)).select("name", "constraint").collect()
-    return _check_names([(r["name"], r["constraint"]) for r in rows])
-
-
 def rule_set_frame(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     return spark.createDataFrame(list(rules), "name string, constraint string, tag string")
 
