@@ -7,10 +7,12 @@ reader's identity is trusted as given.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from strata.functions import mask_email
 
@@ -160,7 +162,33 @@ def tag_violations(assignments: DataFrame, key: str, allowed: Sequence[str]) ->
     ).select("securable_type", "securable_name", "column_name", "tag_value")
 
 
-_LEVEL_DEPTH = {"CATALOG": 0, "SCHEMA": 1, "TABLE": 2}
+#: One '@' between two parts without white space.
+EMAIL_LIKE = r"^[^@ \t\r\n]+@[^@ \t\r\n]+\z"
+
+
+def email_like_values(table: DataFrame, name: str) -> DataFrame:
+    """``(securable_name, column_name, filled, email_like)`` for each text column
+    of a table, counted in one pass.  Spaces around an address do not matter."""
+    texts = [f.name for f in table.schema.fields if isinstance(f.dataType, StringType)]
+    counts = [
+        F.struct(F.lit(name).alias("securable_name"), F.lit(c).alias("column_name"), F.count(table[c]).alias("filled"),
+                 F.count_if(F.trim(table[c]).rlike(EMAIL_LIKE)).alias("email_like"))
+        for c in texts
+    ]
+    return table.agg(F.array(*counts).alias("found")).select(F.inline("found"))
+
+
+def untagged_emails(tables: Mapping[str, DataFrame], assignments: DataFrame, email_tag: str) -> DataFrame:
+    """Text columns with their e-mail addresses; ``needs_tag`` where most values
+    are addresses and the column lacks ``email_tag``."""
+    found = reduce(DataFrame.unionAll, [email_like_values(table, name) for name, table in tables.items()])
+    tagged = assignments.where((F.col("securable_type") == "COLUMN") & (F.col("tag_key") == email_tag)).select(
+        "securable_name", "column_name", F.lit(True).alias("tagged")
+    ).distinct()
+    return found.join(tagged, ["securable_name", "column_name"], "left").withColumns({
+        "tagged": F.coalesce("tagged", F.lit(False)),
+        "needs_tag": (2 * F.col("email_like") > F.col("filled")) & F.col("tagged").isNull(),
+    })
 
 
 def effective_tags(assignments: DataFrame) -> DataFrame:

@@ -66,6 +66,30 @@ def apply_snapshot(changes: DataFrame) -> DataFrame:
     return current_rows(reduce_changes(normalize(changes)))
 
 
+def history(changes: DataFrame) -> DataFrame:
+    """Every version of every row with the period it was valid; ``valid_to`` is
+    NULL for the current one.
+
+    Of changes at one instant the greatest counts.  A delete ends a version and
+    starts none.  The next change is looked up within a day first, and from the
+    first change of each later day for a day's last one, so the whole history of
+    a key that changes very often never meets in one task.
+    """
+    versions = normalize(changes).groupBy("id", "operation_date").agg(
+        F.max_by(F.struct("name", "age", "operation"), sequence_key()).alias("w")
+    ).withColumn("day", F.to_date("operation_date"))
+    days = versions.groupBy("id", "day").agg(F.min("operation_date").alias("first_change"))
+    following = days.withColumn("next_day_change", F.lead("first_change").over(Window.partitionBy("id").orderBy("day")))
+    same_day = F.lead("operation_date").over(Window.partitionBy("id", "day").orderBy("operation_date"))
+    return (
+        versions.withColumn("same_day_change", same_day)
+        .join(following.drop("first_change"), ["id", "day"])
+        .where("w.operation != 'DELETE'")
+        .select("id", "w.name", "w.age", F.col("operation_date").alias("valid_from"),
+                F.coalesce("same_day_change", "next_day_change").alias("valid_to"))
+    )
+
+
 def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """New state after one batch of raw changes."""
     new = normalize(batch).select(*STATE_COLUMNS)

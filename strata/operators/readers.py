@@ -12,31 +12,36 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import register_sql_function
 from strata.operators.access import FULL_ACCESS_GROUP
+from strata.session import materialize
 
 MASK_EMAIL = "mask_email"
+HIDE = "hide_value"
+LISTED_STATE = "listed_state"
+ENTITLED_STATE = "entitled_state"
 
 
 def parquet_relation(path: str) -> str:
     return f"parquet.`{path.replace('`', '``')}`"
 
 
-def _text(value: str) -> str:
+def text_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _listed(column: str, values: Iterable[str]) -> str:
-    return f"coalesce({column} IN ({', '.join(map(_text, values))}), false)"
+    return f"coalesce({column} IN ({', '.join(map(text_literal, values))}), false)"
 
 
 def member(principals: str, reader: str, groups: Sequence[str] = (FULL_ACCESS_GROUP,), unknown: bool = False) -> str:
-    """SQL condition: the reader is in one of ``groups``; ``unknown`` for a reader without a group list."""
-    found = f"SELECT bool_or(exists(groups, g -> {_listed('g', groups)})) FROM {principals} WHERE principal = {_text(reader)}"
+    """SQL condition: the reader is in one of ``groups``; ``unknown`` for a reader who is not in ``principals``."""
+    found = f"SELECT bool_or(coalesce(exists(groups, g -> {_listed('g', groups)}), false)) FROM {principals} WHERE principal = {text_literal(reader)}"
     return f"coalesce(({found}), {str(unknown).lower()})"
 
 
@@ -50,18 +55,32 @@ def entitled_rows(column: str, entitlements: str, principals: str, reader: str)
 
     Repeated entitlements never repeat a row, and NULL matches nothing.
     """
-    groups = f"SELECT explode(groups) FROM {principals} WHERE principal = {_text(reader)}"
+    groups = f"SELECT explode(groups) FROM {principals} WHERE principal = {text_literal(reader)}"
     return f"{column} IN (SELECT explode(states) FROM {entitlements} WHERE group_name IN ({groups}))"
 
 
 def register_masks(spark: SparkSession) -> None:
-    """Name the masks that views use: ``mask_email`` hides what stands before the '@'."""
+    """Name the masks that views use: ``mask_email`` hides what stands before the
+    '@', and ``hide_value`` shows NULL."""
+    register_sql_function(spark, HIDE, "value STRING", "STRING", "CAST(NULL AS STRING)")
     register_sql_function(
         spark, MASK_EMAIL, "address STRING", "STRING",
         "CASE WHEN instr(address, '@') > 0 THEN concat('***@', get(split(address, '@', -1), 1)) END",
     )
 
 
+def register_state_filters(spark: SparkSession, listed: Sequence[str], entitlements: str, principals: str) -> None:
+    """Name the row filters on states: ``listed_state(state)`` for a fixed list, and
+    ``entitled_state(state, reader)`` for what the reader's groups are entitled to."""
+    register_sql_function(spark, LISTED_STATE, "state STRING", "BOOLEAN", listed_rows("state", listed))
+    register_sql_function(
+        spark, ENTITLED_STATE, "state STRING, reader STRING", "BOOLEAN",
+        f"state IN (SELECT granted FROM (SELECT principal, explode(groups) AS member_of FROM {principals}) "
+        f"JOIN (SELECT group_name, explode(states) AS granted FROM {entitlements}) ON member_of = group_name "
+        "WHERE principal = reader)",
+    )
+
+
 def publish_view(spark: SparkSession, view: str, table: str, conditions: Sequence[str] = (), masks: Mapping[str, str] | None = None) -> DataFrame:
     """Publish ``table`` as ``view``: rows that meet all conditions, with masked columns.
 
@@ -102,6 +121,14 @@ class Policy:
         covered = "true" if everybody else member(principals, reader, self.readers, unknown=True)
         return f"({covered} AND NOT {member(principals, reader, self.exempt)})" if self.exempt else covered
 
+    def holds(self) -> Column:
+        """Whether the policy covers the reader of a ``(principal, groups)`` row."""
+        def among(names: tuple[str, ...]) -> Column:
+            in_group = F.exists("groups", lambda g: F.coalesce(g.isin(*names), F.lit(False)))
+            return F.col("principal").isin(*names) | F.coalesce(in_group, F.lit(False))
+
+        return (among(self.readers) if self.readers else F.lit(True)) & ~among(self.exempt)
+
 
 def covering(policies: Sequence[Policy], assignments: DataFrame, table: str) -> list[Policy]:
     """The policies whose scope and tag condition fit ``table``.
@@ -121,6 +148,21 @@ def covering(policies: Sequence[Policy], assignments: DataFrame, table: str) ->
     return [p for p in policies if f"{table}.".startswith(f"{p.scope}.") and p.tag[1] in tags.get(p.tag[0], ())]
 
 
+def masking(active: Sequence[Policy], assignments: DataFrame, table: str) -> dict[str, dict[str, list[Policy]]]:
+    """For each column that a policy may mask: the masks, and the policies that ask for each."""
+    tagged = assignments.where((F.col("securable_type") == "COLUMN") & (F.col("securable_name") == table))
+    wanted: dict[str, dict[str, list[Policy]]] = {}
+    for column, key in {(r["column_name"], r["tag_key"]) for r in tagged.select("column_name", "tag_key").collect()}:
+        for p in active:
+            if p.mask and p.mask_tag == key:
+                wanted.setdefault(column, {}).setdefault(p.mask, []).append(p)
+    return wanted
+
+
+def _conflict(column: str, table: str) -> str:
+    return f"several masks cover column {column} of {table}"
+
+
 def publish_with_policies(
     spark: SparkSession, view: str, table: str, table_name: str, policies: Sequence[Policy], assignments: DataFrame, principals: str, reader: str,
 ) -> DataFrame:
@@ -132,18 +174,53 @@ def publish_with_policies(
     active = covering(policies, assignments, table_name)
     conditions = [f"NOT {p.covers(principals, reader)} OR ({p.row_filter})" for p in active if p.row_filter]
 
-    tagged = assignments.where((F.col("securable_type") == "COLUMN") & (F.col("securable_name") == table_name))
-    wanted: dict[str, dict[str, list[str]]] = {}
-    for column, key in {(r["column_name"], r["tag_key"]) for r in tagged.select("column_name", "tag_key").collect()}:
-        for p in active:
-            if p.mask and p.mask_tag == key:
-                wanted.setdefault(column, {}).setdefault(p.mask, []).append(p.covers(principals, reader))
+    wanted = {
+        column: {function: [p.covers(principals, reader) for p in having] for function, having in functions.items()}
+        for column, functions in masking(active, assignments, table_name).items()
+    }
     masks = {}
     for column, functions in wanted.items():
         holds = {name: f"({' OR '.join(covers)})" for name, covers in functions.items()}
         cases = "".join(f" WHEN {condition} THEN {name}(`{column}`)" for name, condition in sorted(holds.items()))
         if len(holds) > 1:
             several = " + ".join(f"int({condition})" for condition in holds.values())
-            cases = f" WHEN {several} > 1 THEN raise_error({_text(f'several masks cover column {column} of {table_name}')})" + cases
+            cases = f" WHEN {several} > 1 THEN raise_error({text_literal(_conflict(column, table_name))})" + cases
         masks[column] = f"CASE{cases} ELSE `{column}` END"
     return publish_view(spark, view, table, conditions, masks)
+
+
+def access_per_reader(
+    table: DataFrame, table_name: str, column: str, policies: Sequence[Policy], allowed: Mapping[str, DataFrame], assignments: DataFrame, principals: DataFrame,
+) -> DataFrame:
+    """What every reader gets from ``table``: ``(principal, visible_rows, masked_columns)``.
+
+    The row filters decide on ``column`` alone; ``allowed`` holds, by policy name,
+    the values that each reader may see, as ``(principal, value)``.  The table is
+    counted by value once, so readers do not multiply its rows.  Two different
+    masks on one column for one reader are an error.
+    """
+    active = covering(policies, assignments, table_name)
+    filters = [p for p in active if p.row_filter]
+    counts = materialize(table.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+    everything = counts.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+
+    masked = []
+    for name, functions in sorted(masking(active, assignments, table_name).items()):
+        asked = [reduce(Column.__or__, [p.holds() for p in having]).cast("int") for having in functions.values()]
+        several = reduce(Column.__add__, asked)
+        masked.append(F.when(several > 1, F.raise_error(_conflict(name, table_name))).when(several == 1, F.lit(name)))
+    readers = principals.select(
+        "principal",
+        reduce(Column.__add__, [p.holds().cast("int") for p in filters], F.lit(0)).alias("filters"),
+        F.array_compact(F.array(*masked)).cast("array<string>").alias("masked_columns"),
+    )
+    visible = readers.where("filters = 0").select("principal", F.lit(everything).alias("visible_rows"))
+    if filters:
+        passed = reduce(DataFrame.unionAll, [
+            allowed[p.name].select("principal", "value").distinct().join(principals.where(p.holds()), "principal", "left_semi") for p in filters
+        ])
+        seen = passed.groupBy("principal", "value").agg(F.count(F.lit(1)).alias("passed")).join(readers, "principal").where("passed = filters")
+        visible = visible.unionAll(seen.join(counts, "value").groupBy("principal").agg(F.sum("rows")))
+    return readers.join(visible, "principal", "left").select(
+        "principal", F.coalesce("visible_rows", F.lit(0)).cast("bigint").alias("visible_rows"), "masked_columns"
+    )

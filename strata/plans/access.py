@@ -7,11 +7,14 @@ point, and returns the rows or the audit it produces.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import mask_email
 from strata.operators import access, readers
+from strata.operators.access import FULL_ACCESS_GROUP
 from strata.session import read_table, table_path, utc
 from strata.sources.tables import Lake
 from strata.plans.sql import typed
@@ -29,6 +32,12 @@ PEOPLE_TABLE = "lake.crm.pii_people"
 PEOPLE_VIEW = "pii_people"
 
 
+NATIONAL_ID_TAG = "class.national_id"
+SCANNED_TABLES = {
+    PEOPLE_TABLE: "pii_people", "lake.ops.fake_rows": "fake_rows", "lake.ops.drop_lines": "drop_lines",
+    "lake.ml.prediction_log": "prediction_log", "lake.crm.principals": "principals",
+}
+
 # The catalog-wide e-mail mask, which covers every reader.
 EMAIL_POLICY = readers.Policy("email_mask", "lake", (SENSITIVITY_KEY, "PII"), mask=readers.MASK_EMAIL, mask_tag=EMAIL_TAG)
 
@@ -138,6 +147,48 @@ def tag_policy_row_filter(
     return readers.publish_with_policies(spark, PEOPLE_VIEW, people, PEOPLE_TABLE, [policy], tags, principals, reader)
 
 
+def people_policies(reader: str) -> list[readers.Policy]:
+    """The policies on personal data, with row filters bound to ``reader``."""
+    rule = functools.partial(readers.Policy, scope="lake", tag=(SENSITIVITY_KEY, "PII"))
+    exempt = (FULL_ACCESS_GROUP,)
+    return [
+        rule("entitled_states", row_filter=f"{readers.ENTITLED_STATE}(state, {readers.text_literal(reader)})", exempt=exempt),
+        rule("listed_states", row_filter=f"{readers.LISTED_STATE}(state)", readers=("analysts",), exempt=exempt),
+        rule("email", mask=readers.MASK_EMAIL, mask_tag=EMAIL_TAG, exempt=exempt),
+        rule("national_id", mask=readers.HIDE, mask_tag=NATIONAL_ID_TAG, readers=("support",)),
+    ]
+
+
+def governed_people(spark: SparkSession, sf_dir: str, reader: str = DEFAULT_READER) -> DataFrame:
+    """pii_people published for a reader with all policies on personal data applied."""
+    people, principals, entitlements = (_relation(spark, sf_dir, t) for t in ("pii_people", "principals", "group_states"))
+    readers.register_masks(spark)
+    readers.register_state_filters(spark, STATIC_STATES, entitlements, principals)
+    tags = read_table(spark, sf_dir, "tag_assignments")
+    return readers.publish_with_policies(spark, PEOPLE_VIEW, people, PEOPLE_TABLE, people_policies(reader), tags, principals, reader)
+
+
+def policy_access_per_reader(spark: SparkSession, sf_dir: str, reader: str = DEFAULT_READER) -> DataFrame:
+    """For every reader, the pii_people rows and masked columns that the policies
+    leave; publishes the table for ``reader`` under the same policies."""
+    governed_people(spark, sf_dir, reader)
+    people, principals, entitlements, tags = (
+        read_table(spark, sf_dir, t) for t in ("pii_people", "principals", "group_states", "tag_assignments")
+    )
+    grants = entitlements.select("group_name", F.explode("states").alias("value"))
+    allowed = {
+        "entitled_states": access.memberships(principals).join(grants, "group_name"),
+        "listed_states": principals.select("principal", F.explode(F.array(*map(F.lit, STATIC_STATES))).alias("value")),
+    }
+    return readers.access_per_reader(people, PEOPLE_TABLE, "state", people_policies(reader), allowed, tags, principals)
+
+
+def sensitive_column_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text columns that hold e-mail addresses, and whether they lack the tag that masks them."""
+    tables = {name: read_table(spark, sf_dir, table) for name, table in SCANNED_TABLES.items()}
+    return access.untagged_emails(tables, read_table(spark, sf_dir, "tag_assignments"), EMAIL_TAG)
+
+
 def reader_group_memberships(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every (principal, group) pair, flagged when it grants full access."""
     return access.memberships(read_table(spark, sf_dir, "principals"))
@@ -290,6 +341,52 @@ SELECT DISTINCT group_name, s AS state FROM (SELECT group_name, unnest(states) A
 WHERE s IS NOT NULL
 """
 
+READER_ACCESS_SQL = f"""
+WITH p AS (SELECT principal, coalesce(groups, []) AS g FROM principals),
+t AS (SELECT tag_value = 'PII' AS governed FROM ({EFFECTIVE_TAGS_SQL})
+      WHERE securable_type = 'TABLE' AND securable_name = '{PEOPLE_TABLE}' AND tag_key = '{SENSITIVITY_KEY}'),
+k AS (SELECT principal, coalesce((SELECT bool_or(governed) FROM t), false) AS governed,
+             coalesce(list_contains(g, 'full_access_group'), false) AS free,
+             coalesce(list_contains(g, 'analysts'), false) AS analyst,
+             coalesce(list_contains(g, 'support'), false) AS support FROM p),
+e AS (SELECT DISTINCT m.principal, s.state FROM (SELECT principal, unnest(g) AS g FROM p) m
+      JOIN (SELECT group_name, unnest(states) AS state FROM group_states) s ON s.group_name = m.g),
+n AS (SELECT state, count(*) AS people FROM pii_people GROUP BY state),
+v AS (SELECT k.principal, sum(n.people) AS seen FROM k CROSS JOIN n
+      LEFT JOIN e ON e.principal = k.principal AND e.state = n.state
+      WHERE NOT governed OR free OR (e.state IS NOT NULL AND (NOT analyst OR n.state IN ('Kentucky', 'Texas', 'Indiana')))
+      GROUP BY k.principal),
+c AS (SELECT DISTINCT column_name, tag_key FROM tag_assignments
+      WHERE securable_type = 'COLUMN' AND securable_name = '{PEOPLE_TABLE}'),
+m AS (SELECT k.principal, list(DISTINCT c.column_name ORDER BY c.column_name) AS masked FROM k CROSS JOIN c
+      WHERE governed AND ((c.tag_key = '{EMAIL_TAG}' AND NOT free) OR (c.tag_key = '{NATIONAL_ID_TAG}' AND support))
+      GROUP BY k.principal)
+SELECT k.principal, coalesce(v.seen, 0), coalesce(m.masked, []) FROM k LEFT JOIN v USING (principal) LEFT JOIN m USING (principal)
+"""
+
+
+def _email_counts_sql(name: str, table: str, column: str) -> str:
+    trimmed = f"trim({column}, ' ')"
+    return (
+        f"SELECT '{name}' AS securable_name, '{column}' AS column_name, count({column}) AS filled, "
+        f"count(*) FILTER (WHERE length({trimmed}) - length(replace({trimmed}, '@', '')) = 1 AND {trimmed} NOT LIKE '@%' "
+        f"AND {trimmed} NOT LIKE '%@' AND {trimmed} = translate({trimmed}, ' ' || chr(9) || chr(10) || chr(13), '')) AS email_like FROM {table}"
+    )
+
+
+_TEXT_COLUMNS = {
+    "pii_people": ["first_name", "last_name", "email", "phone_number", "ssn", "address", "city", "state", "postal_code"],
+    "fake_rows": ["name", "date", "zipcode", "state"], "drop_lines": ["file_name", "line"],
+    "prediction_log": ["model", "arm"], "principals": ["principal"],
+}
+EMAIL_SCAN_SQL = f"""
+WITH f AS ({' UNION ALL '.join(_email_counts_sql(n, t, c) for n, t in SCANNED_TABLES.items() for c in _TEXT_COLUMNS[t])}),
+g AS (SELECT DISTINCT securable_name, column_name, true AS tagged FROM tag_assignments
+      WHERE securable_type = 'COLUMN' AND tag_key = '{EMAIL_TAG}')
+SELECT securable_name, column_name, filled, email_like, coalesce(tagged, false), 2 * email_like > filled AND tagged IS NULL
+FROM f LEFT JOIN g USING (securable_name, column_name)
+"""
+
 # Each statement above named and typed as its job returns the rows.
 STATIC_FILTER_SQL = typed(
     STATIC_FILTER_SQL,
@@ -339,3 +436,11 @@ ENTITLEMENTS_SQL = typed(
     ENTITLEMENTS_SQL,
     "group_name string, state string",
 )
+READER_ACCESS_SQL = typed(
+    READER_ACCESS_SQL,
+    "principal string, visible_rows bigint, masked_columns array<string>",
+)
+EMAIL_SCAN_SQL = typed(
+    EMAIL_SCAN_SQL,
+    "securable_name string, column_name string, filled bigint, email_like bigint, tagged boolean, needs_tag boolean",
+)

@@ -24,6 +24,11 @@ def cdc_orphan_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cdc.orphan_changes(read_table(spark, sf_dir, "person_changes"))
 
 
+def person_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of every person with its period, for lookups as of a past time."""
+    return cdc.history(read_table(spark, sf_dir, "person_changes"))
+
+
 # ---------------------------------------------------------------------------
 # The same questions in plain SQL (DuckDB dialect), used to check the jobs.
 
@@ -63,6 +68,15 @@ WHERE op IN ('UPDATE', 'DELETE')
 GROUP BY id, op, operation_date
 """
 
+HISTORY_SQL = f"""
+WITH v AS ({VALID_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY id, operation_date ORDER BY
+        CASE op WHEN 'INSERT' THEN 0 WHEN 'UPDATE' THEN 1 ELSE 2 END DESC,
+        age DESC NULLS LAST, name DESC NULLS LAST) AS rn FROM v),
+n AS (SELECT *, lead(operation_date) OVER (PARTITION BY id ORDER BY operation_date) AS valid_to FROM r WHERE rn = 1)
+SELECT id, name, age, operation_date, valid_to FROM n WHERE op <> 'DELETE'
+"""
+
 # Each statement above named and typed as its job returns the rows.
 SNAPSHOT_SQL = typed(
     SNAPSHOT_SQL,
@@ -76,3 +90,7 @@ ORPHANS_SQL = typed(
     ORPHANS_SQL,
     "id bigint, operation string, operation_date timestamp, batches bigint",
 )
+HISTORY_SQL = typed(
+    HISTORY_SQL,
+    "id bigint, name string, age int, valid_from timestamp, valid_to timestamp",
+)

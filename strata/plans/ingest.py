@@ -8,12 +8,13 @@ line, which is what a landing folder looks like once it is read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.operators import csv
 from strata.session import read_table
-from strata.sources.landing import landing_lines, with_headers
+from strata.sources.landing import csv_scan, landing_lines, with_headers
 from strata.sources.tables import Lake
 from strata.plans.sql import typed
 
@@ -25,14 +26,24 @@ def load_folder(spark: SparkSession, folder: str, lake: Lake, table: str = "peop
     """Read every CSV file under ``folder`` with headers aligned by name,
     overwrite ``table`` and return the loaded row count (counted while
     writing, without a second scan)."""
-    from pyspark.sql import Observation
-
     obs = Observation("loaded")
     rows = csv.parse_people(landing_lines(spark, folder), clock).select(*OUTPUT_COLUMNS)
     lake.overwrite(rows.observe(obs, F.count(F.lit(1)).alias("rows")), table)
     return int(obs.get["rows"])
 
 
+def first_load(spark: SparkSession, folder: str, lake: Lake, table: str, schema: str | StructType) -> int:
+    """Load the CSV exports under ``folder``, which share one header, into a new
+    table and return the loaded row count.  A table that exists is left as it is
+    (0 rows loaded), and the folder is not read."""
+    if lake.exists(table):
+        return 0
+    obs = Observation("loaded")
+    rows = csv_scan(spark, folder, schema=schema, multi_line=True)
+    lake.write_if_absent(rows.observe(obs, F.count(F.lit(1)).alias("rows")), table)
+    return int(obs.get["rows"])
+
+
 def _lines(spark, sf_dir):
     return with_headers(read_table(spark, sf_dir, "drop_lines"))
 

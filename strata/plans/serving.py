@@ -326,6 +326,43 @@ def served_requests_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def input_quality(reqs: DataFrame, samples: DataFrame, features: list[str]) -> DataFrame:
+    """Per model, day and feature: requests, and those whose value is missing or
+    outside the range of the training rows.
+
+    Requests are counted per sample before the join, so a sample that most
+    requests use is one row a day.  NaN counts as missing.
+    """
+    present = {f: F.when(~F.isnan(f), F.col(f)) for f in features}
+    ranges = samples.where("source = 'train'").agg(
+        *[F.struct(F.min(v), F.max(v)).alias(f) for f, v in present.items()]
+    ).first()
+    outside = {f: ~v.between(*(F.lit(limit).cast("double") for limit in ranges[f])) for f, v in present.items()}
+    checked = samples.select("sample_id", *[
+        F.struct(v.isNull().alias("missing"), F.coalesce(outside[f], F.lit(False)).alias("outside")).alias(f)
+        for f, v in present.items()
+    ])
+    uses = reqs.groupBy("model", F.to_date("ts").alias("day"), "sample_id").agg(F.count(F.lit(1)).alias("uses"))
+    total = lambda condition: F.sum(F.when(condition, F.col("uses")).otherwise(0))
+    per_day = uses.join(checked, "sample_id", "left").groupBy("model", "day").agg(
+        F.sum("uses").alias("requests"),
+        F.array(*[
+            F.struct(F.lit(f).alias("feature"),
+                     total(F.coalesce(F.col(f)["missing"], F.lit(True))).alias("missing"),
+                     total(F.col(f)["outside"]).alias("out_of_range"))
+            for f in features
+        ]).alias("found"),
+    )
+    return per_day.select("model", "day", "requests", F.inline("found")).select(
+        "model", "day", "feature", "requests", "missing", "out_of_range"
+    )
+
+
+def serving_input_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Requests per model, day and feature whose value was missing or never seen in training."""
+    return input_quality(requests(_log(spark, sf_dir)), read_table(spark, sf_dir, "wine_samples"), FEATURES)
+
+
 def log_arrival_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late requests reach the log, per model and request day: requests,
     those logged more than an hour or a day after they were served, and the
@@ -495,6 +532,19 @@ SELECT r.request_id, r.model, r.arm, r.ts, r.prediction, r.label, w.source, w.ta
 FROM ({SCORED_SQL}) r LEFT JOIN wine_samples w ON r.sample_id = w.sample_id
 """
 
+INPUT_QUALITY_SQL = f"""
+WITH r AS (SELECT model, CAST(ts AS DATE) AS day, sample_id FROM ({REQUESTS_SQL})),
+v AS (SELECT sample_id, source, unnest([{', '.join(f"'{f}'" for f in FEATURES)}]) AS feature,
+             unnest([{', '.join(FEATURES)}]) AS raw FROM wine_samples),
+s AS (SELECT sample_id, source, feature, CASE WHEN NOT isnan(raw) THEN raw END AS value FROM v),
+b AS (SELECT feature, min(value) FILTER (WHERE source = 'train') AS low,
+             max(value) FILTER (WHERE source = 'train') AS high FROM s GROUP BY feature)
+SELECT r.model, r.day, b.feature, count(*), count(*) FILTER (WHERE s.value IS NULL),
+       count(*) FILTER (WHERE s.value < b.low OR s.value > b.high)
+FROM r CROSS JOIN b LEFT JOIN s ON s.sample_id = r.sample_id AND s.feature = b.feature
+GROUP BY ALL
+"""
+
 LATENESS_SQL = f"""
 WITH r AS (SELECT *, epoch_us(logged_at) - epoch_us(ts) AS us FROM ({REQUESTS_SQL}))
 SELECT model, CAST(ts AS DATE), count(*), count(*) FILTER (WHERE us / 1e6 > 3600),
@@ -555,3 +605,7 @@ LATENESS_SQL = typed(
     LATENESS_SQL,
     "model string, day date, requests bigint, late_over_hour bigint, late_over_day bigint, mean_delay_s double, max_delay_s double",
 )
+INPUT_QUALITY_SQL = typed(
+    INPUT_QUALITY_SQL,
+    "model string, day date, feature string, requests bigint, missing bigint, out_of_range bigint",
+)

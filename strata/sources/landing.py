@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -66,14 +67,18 @@ def with_headers(lines: DataFrame) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str, header: bool = True, sep: str = ",",
-             infer_schema: bool = True, schema: str | None = None) -> DataFrame:
+             infer_schema: bool = True, schema: str | StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Every CSV file under ``path`` with one shared layout (Spark's reader).
 
     Pass ``schema`` to skip the inference pass over the data.  Folders whose
     files have differing headers need ``landing_lines`` and the header-aware
     parsing in ``strata.operators.csv`` instead: this reader takes one file's
     header for all files and reads the others by position.
+
+    Text comes back as written, outer spaces included; quotes in quoted text are
+    doubled.  ``multi_line`` allows line breaks in quoted text, for which each
+    file is read by one task; without it large files are split.
     """
-    r = spark.read.option("header", str(header).lower()).option("sep", sep)
+    r = spark.read.option("header", str(header).lower()).option("sep", sep).option("escape", '"').option("multiLine", multi_line)
     r = r.schema(schema) if schema else r.option("inferSchema", str(infer_schema).lower())
     return r.csv(path)

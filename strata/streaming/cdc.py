@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,14 @@ def _read(spark: SparkSession, state_root: str, folders: dict[str, str]) -> Data
 def _merge(changes: DataFrame, state_root: str, buckets: int) -> None:
     spark = changes.sparkSession
     number, version = _current(spark, state_root, buckets)
+    if "copied_at" in version:
+        changes = changes.where(F.col("operation_date") >= F.timestamp_micros(F.lit(version["copied_at"])))
+    _publish(changes, state_root, number + 1, version)
+
+
+def _publish(changes: DataFrame, state_root: str, number: int, version: dict) -> None:
+    """Merge changes into the buckets they touch and write the next version."""
+    spark = changes.sparkSession
     bucket = F.pmod(F.xxhash64("id"), F.lit(version["buckets"])).cast("int")
     touched = [str(r[0]) for r in cdc.normalize(changes).select(bucket).distinct().collect()]
     if touched:
@@ -57,15 +66,26 @@ def _merge(changes: DataFrame, state_root: str, buckets: int) -> None:
         merged = cdc.merge_batch(stored, changes).withColumn("bucket", bucket)
         merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{state_root}/data/{folder}")
         version["folders"] |= dict.fromkeys(touched, folder)
-    write_text(spark, f"{state_root}/versions/{number + 1:012d}.json", json.dumps(version))
+    write_text(spark, f"{state_root}/versions/{number:012d}.json", json.dumps(version))
 
 
-def seed(table: DataFrame, state_root: str, buckets: int = BUCKETS) -> None:
+def seed(table: DataFrame, state_root: str, buckets: int = BUCKETS, copied_at: datetime | None = None) -> None:
     """Start a replica from a copied table ``(id, name, age, updated_at)``.
 
     Later changes apply on top; changes older than a row's ``updated_at`` do not.
+    A source that does not know its rows' change times has no ``updated_at``: then
+    ``copied_at`` says when the copy was taken, and changes from before that time
+    are ignored, also those of rows deleted by then.  A replica that exists
+    already is left as it is, so a restarted job may call this again.
     """
-    _merge(table.select("id", "name", "age", F.lit("INSERT").alias("operation"), F.col("updated_at").alias("operation_date")), state_root, buckets)
+    number, version = _current(table.sparkSession, state_root, buckets)
+    if number >= 0:
+        return
+    if copied_at is not None:
+        version["copied_at"] = int(copied_at.timestamp()) * 1_000_000 + copied_at.microsecond
+    changed = F.col("updated_at") if "updated_at" in table.columns else F.lit(None).cast("timestamp")
+    rows = table.select("id", "name", "age", F.lit("INSERT").alias("operation"), changed.alias("operation_date"))
+    _publish(rows, state_root, 0, version)
 
 
 def replica(spark: SparkSession, state_root: str) -> DataFrame:

@@ -22,6 +22,8 @@ CASES = [
     (access.tag_policy_email_mask, access.POLICY_MASKED_COLUMNS_SQL),
     (access.reader_group_memberships, access.MEMBERSHIPS_SQL),
     (access.entitlement_table_load, access.ENTITLEMENTS_SQL),
+    (access.policy_access_per_reader, access.READER_ACCESS_SQL),
+    (access.sensitive_column_scan, access.EMAIL_SCAN_SQL),
 ]
 
 
@@ -163,3 +165,24 @@ def test_secured_view_bindings(spark):
     view.set_mask("email", None)
     assert spark.table("people_bound").count() == 5
     assert spark.table("people_bound").where(F.col("email") == "a@x").count() == 1
+
+
+def test_audit_counts_what_each_reader_can_read(spark, people):
+    folder, set_groups = people
+    spark.createDataFrame(
+        [("CATALOG", "lake", None, "table_sensitivity", "PII"), ("COLUMN", access.PEOPLE_TABLE, "email", access.EMAIL_TAG, "")], TAGS
+    ).write.parquet(f"{folder}/tag_assignments.parquet")
+    groups = {"a": ["gulf", "lakes"], "b": ["analysts", "gulf", "lakes"], "c": ["full_access_group", "analysts"], "d": None, "e": [None, "aud"]}
+    set_groups(*groups.items())
+    audit = {r.principal: (r.visible_rows, r.masked_columns) for r in access.policy_access_per_reader(spark, folder).collect()}
+    assert audit == {"a": (2, ["email"]), "b": (1, ["email"]), "c": (5, []), "d": (0, ["email"]), "e": (1, ["email"])}
+    for reader, (visible, masked) in audit.items():
+        rows = access.governed_people(spark, folder, reader).collect()
+        assert len(rows) == visible and all(r.email.startswith("***") == bool(masked) for r in rows)
+
+
+def test_email_like_values(spark):
+    # Made-up values around the rules for addresses.
+    values = ["a@b", " A@B.c ", "a@@b", "@b", "a@", "a b@c", "a@b\n", None, "", "a@b"]
+    found = ops.email_like_values(spark.createDataFrame([(v, 1) for v in values], "v string, n int"), "t").collect()
+    assert [tuple(r) for r in found] == [("t", "v", 9, 3)]

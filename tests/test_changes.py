@@ -15,6 +15,7 @@ CASES = [
     (changes.cdc_apply_snapshot, changes.SNAPSHOT_SQL),
     (changes.cdc_batch_audit, changes.AUDIT_SQL),
     (changes.cdc_orphan_changes, changes.ORPHANS_SQL),
+    (changes.person_history, changes.HISTORY_SQL),
 ]
 
 
@@ -136,3 +137,29 @@ def test_crash_before_publishing_loses_nothing(spark, tmp_path, monkeypatch):
     assert ages == {i: 20 if i == 1 else 19 for i in range(20)}
     one, two = (json.loads((tmp_path / "state" / "versions" / v).read_text())["folders"] for v in stream_cdc.versions(spark, state))
     assert sum(one[b] != two[b] for b in one) == 1
+
+
+def test_history_periods(spark):
+    got = sorted((r.id, r.age, r.valid_from, r.valid_to) for r in cdc.history(spark.createDataFrame(_log(), SCHEMA)).collect())
+    assert got == [
+        (1, 19, _t(15), _t(16)), (1, 22, _t(16), None),
+        (2, 31, _t(15), _t(16)), (2, 40, _t(16), None),
+        (3, 26, _t(15), _t(16)), (3, 27, _t(17), None),
+        (5, 50, _t(18), None),
+    ]
+
+
+def test_history_within_one_day(spark):
+    rows = [(1, "ann", h, "UPDATE", _t(15, h), 1) for h in (3, 9, 20)] + [(1, None, None, "DELETE", _t(17), 2)]
+    got = sorted((r.age, r.valid_to) for r in cdc.history(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(3, _t(15, 9)), (9, _t(15, 20)), (20, _t(17))]
+
+
+def test_copy_without_change_times_ignores_earlier_changes(spark, tmp_path):
+    state = str(tmp_path / "state")
+    table = spark.createDataFrame([(1, "ann", 19), (2, "bob", 31)], "id bigint, name string, age int")
+    for _ in range(2):
+        stream_cdc.seed(table, state, buckets=4, copied_at=_t(15))
+    _send(spark, tmp_path, [(1, "old", 1, "UPDATE", _t(14, 23), 1), (7, "gone", 1, "INSERT", _t(3), 1), (2, "bob", 32, "UPDATE", _t(15), 1)], state)
+    stream_cdc.seed(table, state, buckets=4, copied_at=_t(15))
+    assert {(r.id, r.name, r.age, r.updated_at) for r in stream_cdc.replica(spark, state).collect()} == {(1, "ann", 19, None), (2, "bob", 32, _t(15))}

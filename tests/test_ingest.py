@@ -67,3 +67,17 @@ def test_csv_scan_one_layout(spark, tmp_path):
     df = csv_scan(spark, str(land))
     assert dict(df.dtypes)["age"] == "int"
     assert df.agg(F.sum(F.col("age") + F.col("id"))).first()[0] == 20 + 33 + 29
+
+
+def test_first_load_keeps_text_and_an_existing_table(spark, tmp_path):
+    # Made-up exports with text that CSV readers often change.
+    land = tmp_path / "exports"
+    _write(land, "a.csv", 'id,note,age\n1," a, ""b"" ",007\n2,"two\r\nlines",\n3,,5\n')
+    _write(land, "b.csv", 'id,note,age\n4, \\ ,0\n5,"",1\n')
+    lake = Lake(spark, "first_load_test", str(tmp_path / "lake"))
+    load = lambda folder: ingest.first_load(spark, str(folder), lake, "people", "id bigint, note string, age string")
+    rows = lambda: {r.id: (r.note, r.age) for r in lake.read("people").collect()}
+    want = {1: (' a, "b" ', "007"), 2: ("two\r\nlines", None), 3: (None, "5"), 4: (" \\ ", "0"), 5: (None, "1")}
+    assert load(land) == 5 and rows() == want
+    _write(tmp_path / "more", "c.csv", "id,note,age\n9,new,9\n")
+    assert load(tmp_path / "more") == 0 and rows() == want

@@ -21,6 +21,7 @@ CASES = [
     (serving.rollout_traffic_share, serving.TRAFFIC_SHARE_SQL),
     (serving.served_requests_enriched, serving.ENRICHED_SQL),
     (serving.log_arrival_lateness, serving.LATENESS_SQL),
+    (serving.serving_input_quality, serving.INPUT_QUALITY_SQL),
     (registry.latest_run_metrics, registry.LATEST_SQL),
     (registry.recent_versions, registry.RECENT_VERSIONS_SQL),
     (registry.promotion_gate, registry.PROMOTION_SQL),
@@ -95,3 +96,15 @@ def test_lookup_join_salting_matches_plain_join(spark):
                      key=str)
         want = sorted(map(tuple, big.join(look, "k", how).select("rid", "k", "v").collect()), key=str)
         assert got == want
+
+
+def test_input_quality_counts_missing_and_unseen_values(spark):
+    # Made-up samples: training spans 1 to 3 for f and has no value of g.
+    nan = float("nan")
+    samples = spark.createDataFrame(
+        [(1, "train", 1.0, None), (2, "train", 3.0, nan), (3, "train", nan, None), (4, "live", 3.5, 1.0), (5, "live", None, 2.0)],
+        "sample_id bigint, source string, f double, g double",
+    )
+    reqs = spark.createDataFrame([("m", s) for s in (1, 2, 3, 4, 4, 5, 99)], "model string, sample_id bigint").withColumn("ts", F.lit("2024-01-01").cast("timestamp"))
+    got = {r.feature: (r.requests, r.missing, r.out_of_range) for r in serving.input_quality(reqs, samples, ["f", "g"]).collect()}
+    assert got == {"f": (7, 3, 2), "g": (7, 4, 0)}
