@@ -26,8 +26,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("NOT kept"))
+    """Keep one document of each group whose texts share 80 % or more of their shingles."""
+    return _without(docs, near_duplicates.near_duplicates(docs, percent=80).where("NOT kept"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -5,7 +5,8 @@ symbols.  The signature is split into eight chunks of six symbols.  Two
 signatures that differ in at most 15 symbols have, by the pigeonhole principle,
 a chunk that differs in at most one.  Every chunk is therefore indexed once for
 each symbol left out, so such a pair is sure to share an index key.  At a
-similarity of 0.85 a pair misses all keys about once in 150,000 pairs.
+similarity of 0.85 a pair misses all keys about once in 150,000 pairs, at 0.80
+about once in 5,000.
 
 Pairs that share a key are first ruled out by a bound that is never wrong: the
 parity of a set's hashes in 1,024 bits; two sets differ in at least as many

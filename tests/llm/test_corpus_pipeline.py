@@ -22,3 +22,11 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     whole = corpus_pipeline.run(spark, str(tmp_path))
     assert whole.columns == [*docs.columns, "shard", "slot"]
     assert {r.doc_id for r in whole.collect()} <= set(range(40))
+
+
+def test_copies_with_a_few_changed_words_are_dropped(spark, tmp_path):
+    words = [f"word{i}" for i in range(100)]
+    # Two of 100 words changed leave 86 of 106 shingles in common, 81 %; three leave 81 of 111, 73 %.
+    changed = lambda *at: " ".join("other" if i in at else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, changed(30, 60)), (3, changed(20, 45, 75))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, str(tmp_path)).collect()} == {1, 3}
