@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import decontamination, languages, mixing, near_duplicates, resharding
 from strata.llm.store import keep
-from strata.session import read_table
+from strata.session import read_table, run_dir
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -43,8 +43,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Add each document's shard of equal size, and its slot there."""
-    return resharding.reshard(docs, whole_rows=True)
+    """Write the documents to shards of equal size; the stored rows, with their shard and slot."""
+    return resharding.write_shards(resharding.reshard(docs, whole_rows=True), run_dir(spark, "corpus-shards"))
 
 
 STAGES = [
@@ -59,6 +59,7 @@ STAGES = [
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to ``documents``; each is written before the next one starts."""
     docs = read_table(spark, tables, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = keep(stage(spark, docs, tables), f"corpus-{name}")
-    return docs
+    # The last stage has written its result itself.
+    return STAGES[-1][1](spark, docs, tables)

@@ -22,6 +22,7 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     whole = corpus_pipeline.run(spark, str(tmp_path))
     assert whole.columns == [*docs.columns, "shard", "slot"]
     assert {r.doc_id for r in whole.collect()} <= set(range(40))
+    assert all("/shard=" in f for f in whole.inputFiles())
 
 
 def test_copies_with_a_few_changed_words_are_dropped(spark, tmp_path):

@@ -115,6 +115,27 @@ def test_reshard_moves_the_least_and_fills_evenly(spark, tmp_path):
     assert resharding.reshard(docs.limit(0)).count() == 0
 
 
+def test_moved_documents_are_stored_in_their_shards(spark, tmp_path):
+    texts = [f"text {i} " + "y" * (i * 37 % 400) for i in range(3000)] + ["copy"] * 300 + [None, ""]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    placed = resharding.document_shards(spark, str(tmp_path))
+    rows = {r.doc_id: r for r in placed.collect()}
+    assert len(rows) == placed.count() == len(texts)
+    files = {int(re.search(r"/shard=(\d+)/", f)[1]): os.path.dirname(f) for f in placed.inputFiles()}
+    assert sorted(files) == list(range(24))
+    for shard, folder in files.items():
+        stored = {r.slot: r for r in spark.read.parquet(folder).collect()}
+        assert sorted(stored) == list(range(len(stored)))
+        assert all(r.text == texts[r.doc_id] and (rows[r.doc_id].shard, rows[r.doc_id].slot) == (shard, slot) for slot, r in stored.items())
+    assert all(r["size"] == len((texts[i] or "").encode()) + 8 and r.text_crc32 == zlib.crc32((texts[i] or "").encode()) for i, r in rows.items())
+
+
+def test_documents_of_untouched_shards_stay_in_the_result(spark, tmp_path):
+    documents(spark, ["one", "two", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    for shards, old_shards in ((24, 16), (1, 1)):
+        assert sorted(r.doc_id for r in resharding.document_shards(spark, str(tmp_path), shards, old_shards).collect()) == [0, 1, 2]
+
+
 def test_languages_of_plain_and_mixed_texts(spark):
     words = {"en": "the house and with other things from that".split(), "de": "der das nicht auch eine schöne größe über".split(), "ru": "это дом который очень хорошо был".split()}
     rng = random.Random(2)
