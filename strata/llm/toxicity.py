@@ -8,7 +8,10 @@ decorrelated by the kernel of the landmarks.
 
 Landmarks are words that set toxic training texts apart.  Each distinct word of a
 batch is compared once, and only with landmarks of which it lacks at most one
-letter; for others its kernel counts as 0.
+letter; for others its kernel counts as 0.  Single letters in a row are compared
+as one word, and so are two or three neighbouring words that together are about as
+long as a landmark and hold all its letters.  Allowing for a missing letter there
+too would make ordinary phrases look like insults.
 """
 
 from __future__ import annotations
@@ -88,10 +91,30 @@ def _letter_sets(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray) -> list[tuple[int, bytes]]:
     """Words written with spaces between their letters, with the number of their text."""
-    single = np.concatenate([[False], ends - starts == 1, [False]])
-    heads, tails = np.flatnonzero(single[1:-1] & ~single[:-2]), np.flatnonzero(single[1:-1] & ~single[2:])
+    single = ends - starts == 1
+    # Whether each letter goes on from the one before it, in the same text.
+    joined = np.concatenate([[False], single[1:] & single[:-1] & (text[1:] == text[:-1]), [False]])
+    heads, tails = np.flatnonzero(single & ~joined[:-1]), np.flatnonzero(single & ~joined[1:])
     long = tails - heads >= 3
-    return [(text[a], data[starts[a : b + 1]].tobytes()) for a, b in zip(heads[long], tails[long]) if text[a] == text[b]]
+    return [(text[a], data[starts[a : b + 1]].tobytes()) for a, b in zip(heads[long], tails[long])]
+
+
+def _neighbours(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray, masks: np.ndarray, most: int) -> list[np.ndarray]:
+    """Runs of two and three words of one text with up to ``most`` characters in all.
+
+    First word, number of words, hash, characters, those of the longest word, and letters as bits.
+    """
+    sizes, runs = ends - starts, []
+    first, total, longest, letters, key = np.arange(len(starts)), sizes, sizes, masks, hashes
+    for count in (2, 3):
+        going = np.flatnonzero(first + count - 1 < len(starts))
+        going = going[text[first[going]] == text[first[going] + count - 1]]
+        last = first[going] + count - 1
+        going, last = (x[total[going] + sizes[last] <= most] for x in (going, last))
+        first, total, longest, letters = first[going], total[going] + sizes[last], np.maximum(longest[going], sizes[last]), letters[going] | masks[last]
+        key = words.mix(key[going]) + hashes[last]
+        runs.append((first, np.full(len(first), count), key, total, longest, letters))
+    return [np.concatenate(x) for x in zip(*runs)]
 
 
 def text_features(texts: pa.Array, landmarks: tuple[bytes, ...]) -> np.ndarray:
@@ -106,11 +129,16 @@ def text_features(texts: pa.Array, landmarks: tuple[bytes, ...]) -> np.ndarray:
     text = np.repeat(np.arange(len(texts)), np.diff(firsts))
     masks = _letter_sets(data, starts, ends)
     spelled = _spelled(data, starts, ends, text)
+    head, count, key, total, longest, together = _neighbours(hashes, starts, ends, text, masks, max(map(len, landmarks)) + 2)
     for k, landmark in enumerate(landmarks):
         letters = np.uint32(sum(1 << (c - 97) for c in set(landmark) if 97 <= c < 123))
         close = np.flatnonzero(np.bitwise_count(letters & ~masks) <= 1)
         _, first, number = np.unique(hashes[close], return_index=True, return_inverse=True)
+        length = len(landmark)
+        broken = np.flatnonzero((total >= length) & (total <= length + 2) & (longest < length) & (letters & ~together == 0))
+        _, once, which = np.unique(key[broken], return_index=True, return_inverse=True)
         distinct = [data[starts[i] : ends[i]].tobytes() for i in close[first]] + [word for _, word in spelled]
+        distinct += [b"".join(data[starts[j] : ends[j]].tobytes() for j in range(head[i], head[i] + count[i])) for i in broken[once]]
         pieces = [(i, w[a : a + PIECE]) for i, w in enumerate(distinct) for a in range(0, max(1, len(w) - PIECE // 2), PIECE // 2)]
         best = np.zeros(len(distinct))
         by_length = sorted(pieces, key=lambda p: len(p[1]))
@@ -120,6 +148,7 @@ def text_features(texts: pa.Array, landmarks: tuple[bytes, ...]) -> np.ndarray:
         np.maximum.at(result[:, k], text[close], best[number])
         for (where, _), value in zip(spelled, best[len(first) :]):
             result[where, k] = max(result[where, k], value)
+        np.maximum.at(result[:, k], text[head[broken]], best[len(first) + len(spelled) + which])
     return result
 
 

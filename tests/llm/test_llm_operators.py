@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from strata.llm import archive, components, decontamination, embeddings, languages, mixing, near_duplicates, resharding, secrets, tokens, toxicity
@@ -220,6 +221,13 @@ def test_toxicity_tolerates_changed_insults(spark):
     assert toxicity.score_toxicity(docs, untrained).where("score >= 0.5").count() == 0
 
 
+def test_insults_broken_by_spaces_are_found():
+    # Texts made up for this test.
+    texts = pa.array(["you block head", "you are b l o c k h e a d", "a new text", "block", "head of the table", "you blo ck head"])
+    found = toxicity.text_features(texts, (b"blockhead",))[:, 0]
+    assert found[0] > 0.99 and found[1] > 0.99 and max(found[2:5]) < 0.8 and found[5] > 0.99
+
+
 def test_token_counts_match_the_tokenizer(spark):
     from tokenizers import Tokenizer, models
 
