@@ -33,6 +33,8 @@ DECAY = 0.6
 SUBSEQUENCE = 3
 #: Longer words are compared piece by piece; pieces overlap by half.
 PIECE = 32
+#: Far more than the words that can stand out in the labelled texts; it bounds the driver's memory.
+MOST_LANDMARKS = 1000
 
 
 @dataclass(frozen=True)
@@ -185,7 +187,7 @@ def _fit(features: np.ndarray, toxic: np.ndarray, cost: float = 1e-3) -> tuple[n
     return w[:-1], float(w[-1]), float(curve[0]), float(curve[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", landmarks: int = 16, texts: int = 12_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", landmarks: int = MOST_LANDMARKS, texts: int = 12_000) -> ToxicityModel:
     """Learn from about ``texts`` whole labelled texts, chosen by a hash of the id.
 
     ``labels`` has ``toxic``, 0 or 1, by id; rows without label or text teach

@@ -221,6 +221,14 @@ def test_toxicity_tolerates_changed_insults(spark):
     assert toxicity.score_toxicity(docs, untrained).where("score >= 0.5").count() == 0
 
 
+def test_every_insult_of_the_labelled_texts_counts(spark):
+    # Insults made up for this test.
+    insults = [f"{a}{b}wump" for a in ("bra", "clo", "dri", "flu", "gre") for b in "dfgknt"]
+    docs = documents(spark, ["a quiet morning" + (f" you {insults[i // 2 % 30]}" if i % 2 else "") for i in range(3600)])
+    model = toxicity.train(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) toxic"))
+    assert {i.encode() for i in insults} <= set(model.landmarks)
+
+
 def test_insults_broken_by_spaces_are_found():
     # Texts made up for this test.
     texts = pa.array(["you block head", "you are b l o c k h e a d", "a new text", "block", "head of the table", "you blo ck head"])
