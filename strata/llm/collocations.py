@@ -1,36 +1,96 @@
 """Phrases whose words occur together more often than apart, in each group of documents.
 
 Only the longest windows are counted: every word with the words that follow it in
-its piece of text, padded where the piece ends.  The count of a shorter phrase is the
+its piece of text, fewer where the piece ends.  The count of a shorter phrase is the
 sum over the windows that begin with it, which one ROLLUP gives for all lengths, so
-shorter phrases never leave the texts a second time.  Everything after that works on
-phrases that are frequent enough, a small part of all.
+shorter phrases never leave the texts a second time.
+
+Windows are counted in batches where the texts are read and travel once, many to a
+row.  All windows that share everything but their last word meet in one task, which
+therefore knows which of them are rare and passes only the shorter part of those on.
+Beginnings that make up a large part of a sample are spread over many tasks instead.
 """
 
 from __future__ import annotations
 
 import string
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.store import keep
 from strata.session import read_table
 
-#: What ends a piece; no phrase goes across it.
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
 UNKNOWN = "und"
+#: What ends a piece becomes a line feed, a tab a space, and A to Z lower case.
+_PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b".,;:!?\x0b\x0c\r\t", string.ascii_lowercase.encode() + b"\n" * 9 + b" ")
+#: Windows counted at a time; it bounds a task's memory.
+AT_ONCE = 400_000
 #: The best phrases of a group are found in this many parts of it first.
 PARTS = 64
+#: Texts in the sample that shows which beginnings are very frequent, and their least share of it.
+SAMPLE, FREQUENT = 2_000, 1 / 500
+
+
+def _beginning(window: bytes, longest: int) -> bytes:
+    """A full window without its last word; a shorter one as it is."""
+    return window[: window.rindex(b" ")] if window.count(b" ") == longest - 1 > 0 else window
+
+
+def _windows(longest: int, buckets: int, frequent: frozenset[tuple[str, bytes]]):
+    """Rows ``(bucket, grp, windows)`` with a line for each distinct window and its count.
+
+    Windows with the same beginning have the same bucket.  Those with a ``frequent``
+    beginning are dealt out by their last word, too, to buckets of their own.
+    """
+
+    def pack(grp: str, counts: Counter[bytes]) -> pa.RecordBatch:
+        lines = defaultdict(list)
+        for window, count in counts.items():
+            begins = _beginning(window, longest)
+            bucket = buckets + zlib.crc32(window) % buckets if (grp, begins) in frequent else zlib.crc32(begins) % buckets
+            lines[bucket].append(b"%b\t%d" % (window, count))
+        packed = pa.array([b"\n".join(own) for own in lines.values()], pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(lines.keys(), pa.int32()), pa.array([grp] * len(lines), pa.string()), packed], names=["bucket", "grp", "windows"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted: dict[str, Counter[bytes]] = defaultdict(Counter)
+            for grp, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+                counts = counted[grp]
+                for piece in text.as_py().translate(_PLAIN).split(b"\n"):
+                    words = piece.split()
+                    counts.update([b" ".join(words[i : i + longest]) for i in range(len(words))])
+                    if len(counts) > AT_ONCE:
+                        yield pack(grp, counts)
+                        counts.clear()
+            yield from (pack(grp, counts) for grp, counts in counted.items())
+
+    return run
+
+
+def count_windows(docs: DataFrame, longest: int, buckets: int, frequent: frozenset[tuple[str, bytes]] = frozenset()) -> DataFrame:
+    """``(bucket, grp, phrase, a)``: windows of ``(grp, text)`` rows with partial counts, together by bucket."""
+    packed = docs.mapInArrow(_windows(longest, buckets, frequent), "bucket int, grp string, windows string").repartition("bucket")
+    lines = packed.select("bucket", "grp", F.explode(F.split("windows", "\n")).alias("line")).where("line != ''")
+    return lines.select("bucket", "grp", F.substring_index("line", "\t", 1).alias("phrase"), F.substring_index("line", "\t", -1).cast("bigint").alias("a"))
+
+
+def frequent_beginnings(docs: DataFrame, longest: int) -> frozenset[tuple[str, bytes]]:
+    """Beginnings of windows that make up a large share of a sample, 500 at most."""
+    sample = docs.sample(min(1.0, SAMPLE / max(1, docs.count())), seed=1)
+    begins = F.when(_words("phrase") == longest, F.substring_index("phrase", " ", max(1, longest - 1))).otherwise(F.col("phrase"))
+    counts = keep(count_windows(sample, longest, 64).groupBy("grp", begins.alias("begins")).agg(F.sum("a").alias("a")), "window-sample")
+    least = (counts.agg(F.sum("a")).first()[0] or 0) * FREQUENT
+    return frozenset((r["grp"], r["begins"].encode()) for r in counts.where(F.col("a") > least).collect())
 
 
-def longest_windows(docs: DataFrame, text_column: str, group_column: str, longest: int) -> DataFrame:
-    """``(grp, w1, w2, ...)`` for every word occurrence: the word and those after it, null past the end."""
-    lower = F.translate(text_column, string.ascii_uppercase, string.ascii_lowercase)
-    pieces = docs.select(F.coalesce(F.col(group_column).cast("string"), F.lit(UNKNOWN)).alias("grp"), F.explode(F.split(lower, PIECE_END)).alias("piece"))
-    words = pieces.select("grp", F.btrim("piece", F.lit(" \t")).alias("piece")).where("piece != ''").select("grp", F.split("piece", "[ \t]+").alias("w1"))
-    following = [F.slice("w1", i, F.size("w1")).alias(f"w{i}") for i in range(2, longest + 1)]
-    return words.select("grp", "w1", *following).select("grp", F.inline(F.arrays_zip("w1", *[f"w{i}" for i in range(2, longest + 1)])))
+def _words(phrase: str) -> Column:
+    return F.length(phrase) - F.length(F.replace(phrase, F.lit(" "), F.lit(""))) + 1
 
 
 def phrase_counts(docs: DataFrame, text_column: str, group_column: str, longest: int, least: int) -> DataFrame:
@@ -38,15 +98,25 @@ def phrase_counts(docs: DataFrame, text_column: str, group_column: str, longest:
 
     Each group's number of words is its row of size 0.
     """
-    columns = [f"w{i}" for i in range(1, longest + 1)]
-    top = keep(longest_windows(docs, text_column, group_column, longest).groupBy("grp", *columns).agg(F.count("*").alias("a")), "windows")
-    *shorter, last = columns
-    # A column that is summed over has its bit set; null in any other column is padding.
-    sums = top.rollup("grp", *shorter).agg(F.grouping_id().alias("over"), F.sum("a").alias("a")).where("grp IS NOT NULL")
-    size = F.lit(longest - 1) - F.length(F.replace(F.bin("over"), F.lit("0"), F.lit("")))
-    frequent = sums.select("grp", size.alias("size"), F.concat_ws(" ", *shorter).alias("phrase"), "a", F.size(F.array_compact(F.array(*shorter))).alias("words"))
-    full = top.where(F.col(last).isNotNull() & (F.col("a") >= least)).select("grp", F.lit(longest).alias("size"), F.concat_ws(" ", *columns).alias("phrase"), "a")
-    return frequent.where((F.col("words") == F.col("size")) & ((F.col("a") >= least) | (F.col("size") == 0))).drop("words").unionByName(full)
+    texts = docs.select(F.coalesce(F.col(group_column).cast("string"), F.lit(UNKNOWN)).alias("grp"), F.col(text_column).alias("text")).where("text IS NOT NULL")
+    buckets = 32 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    windows = count_windows(texts, longest, buckets, frequent_beginnings(texts, longest))
+    total = F.sum("a").alias("a")
+    full = windows.where(_words("phrase") == longest).groupBy("bucket", "grp", "phrase").agg(total).where(F.col("a") >= least)
+
+    columns = [f"w{i}" for i in range(1, longest)]
+    begins = windows.groupBy("bucket", "grp", F.substring_index("phrase", " ", longest - 1).alias("phrase")).agg(total)
+    words = begins.select("*", F.split("phrase", " ").alias("words"))
+    # A rare beginning only counts for the shorter ones; a spread one may be rare in this bucket alone.
+    stays = (F.col("a") >= least) | (F.col("bucket") >= buckets)
+    parts = [F.get("words", F.lit(i)).alias(name) for i, name in enumerate(columns)]
+    parts[-1] = F.when(stays, F.get("words", F.lit(longest - 2))).alias(columns[-1])
+    sums = words.select("grp", "a", *parts).rollup("grp", *columns).agg(F.grouping_id().alias("over"), total).where("grp IS NOT NULL")
+    # A column that is summed over has its bit set; null in any other column stands for no word.
+    size = F.lit(longest - 1) - F.bit_count("over")
+    shorter = sums.select("grp", size.alias("size"), F.concat_ws(" ", *columns).alias("phrase"), "a", F.size(F.array_compact(F.array(*columns))).alias("words"))
+    shorter = shorter.where((F.col("words") == F.col("size")) & ((F.col("a") >= least) | (F.col("size") == 0))).drop("words")
+    return shorter.union(full.select("grp", F.lit(longest), "phrase", "a"))
 
 
 def association(a: str, l: str, r: str) -> Column:
