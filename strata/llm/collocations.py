@@ -5,10 +5,10 @@ its piece of text, fewer where the piece ends.  The count of a shorter phrase is
 sum over the windows that begin with it, which one ROLLUP gives for all lengths, so
 shorter phrases never leave the texts a second time.
 
-Windows are counted in batches where the texts are read and travel once, many to a
-row.  All windows that share everything but their last word meet in one task, which
-therefore knows which of them are rare and passes only the shorter part of those on.
-Beginnings that make up a large part of a sample are spread over many tasks instead.
+Windows are counted in batches where the texts are read, and travel once.  All windows
+that share everything but their last word meet in one task, which therefore knows
+which of them are rare and passes only the shorter part of those on.  Beginnings that
+make up a large part of a sample are spread over many tasks instead.
 """
 
 from __future__ import annotations
@@ -42,20 +42,19 @@ def _beginning(window: bytes, longest: int) -> bytes:
 
 
 def _windows(longest: int, buckets: int, frequent: frozenset[tuple[str, bytes]]):
-    """Rows ``(bucket, grp, windows)`` with a line for each distinct window and its count.
+    """Rows ``(bucket, grp, phrase, a)`` with each distinct window of a batch and its count.
 
     Windows with the same beginning have the same bucket.  Those with a ``frequent``
     beginning are dealt out by their last word, too, to buckets of their own.
     """
 
     def pack(grp: str, counts: Counter[bytes]) -> pa.RecordBatch:
-        lines = defaultdict(list)
-        for window, count in counts.items():
-            begins = _beginning(window, longest)
-            bucket = buckets + zlib.crc32(window) % buckets if (grp, begins) in frequent else zlib.crc32(begins) % buckets
-            lines[bucket].append(b"%b\t%d" % (window, count))
-        packed = pa.array([b"\n".join(own) for own in lines.values()], pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays([pa.array(lines.keys(), pa.int32()), pa.array([grp] * len(lines), pa.string()), packed], names=["bucket", "grp", "windows"])
+        # Neighbours in this order begin alike, which shrinks what travels.
+        windows = sorted(counts)
+        begins = [_beginning(window, longest) for window in windows]
+        code = [buckets + zlib.crc32(w) % buckets if (grp, b) in frequent else zlib.crc32(b) % buckets for w, b in zip(windows, begins)]
+        columns = [pa.array(code, pa.int32()), pa.array([grp] * len(code), pa.string()), pa.array(windows, pa.binary()).cast(pa.string()), pa.array([counts[w] for w in windows], pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["bucket", "grp", "phrase", "a"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,9 +74,7 @@ def _windows(longest: int, buckets: int, frequent: frozenset[tuple[str, bytes]])
 
 def count_windows(docs: DataFrame, longest: int, buckets: int, frequent: frozenset[tuple[str, bytes]] = frozenset()) -> DataFrame:
     """``(bucket, grp, phrase, a)``: windows of ``(grp, text)`` rows with partial counts, together by bucket."""
-    packed = docs.mapInArrow(_windows(longest, buckets, frequent), "bucket int, grp string, windows string").repartition("bucket")
-    lines = packed.select("bucket", "grp", F.explode(F.split("windows", "\n")).alias("line")).where("line != ''")
-    return lines.select("bucket", "grp", F.substring_index("line", "\t", 1).alias("phrase"), F.substring_index("line", "\t", -1).cast("bigint").alias("a"))
+    return docs.mapInArrow(_windows(longest, buckets, frequent), "bucket int, grp string, phrase string, a bigint").repartition("bucket")
 
 
 def frequent_beginnings(docs: DataFrame, longest: int) -> frozenset[tuple[str, bytes]]:
