@@ -7,15 +7,17 @@ a few numbers for each text: its closest word to each of some landmark strings,
 decorrelated by the kernel of the landmarks.
 
 Landmarks are words that set toxic training texts apart.  Each distinct word of a
-batch is compared once, and only with landmarks of which it lacks at most one
-letter; for others its kernel counts as 0.  Single letters in a row are compared
-as one word, and so are two or three neighbouring words that together are about as
-long as a landmark and hold all its letters.  Allowing for a missing letter there
-too would make ordinary phrases look like insults.
+batch is compared once, and only with landmarks of which it lacks at most one letter
+and has enough pairs of letters in order; for others its kernel counts as 0.  So the
+kernel runs on few pairs of word and landmark, however many landmarks there are.
+Single letters in a row are compared as one word.  So are two or three neighbouring
+words made of a landmark's letters alone, if together they hold all of them and are
+about as long as the landmark.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,8 +35,10 @@ DECAY = 0.6
 SUBSEQUENCE = 3
 #: Longer words are compared piece by piece; pieces overlap by half.
 PIECE = 32
-#: Far more than the words that can stand out in the labelled texts; it bounds the driver's memory.
-MOST_LANDMARKS = 1000
+#: Letters up to this far apart are a pair; a word has a landmark's pairs in one of 256 slots each.
+REACH = 3
+#: The part of a landmark's pairs that a word must have.
+LEAST_PAIRS = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -75,20 +79,92 @@ def _padded(pieces: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), dtype=np.uint8).reshape(len(pieces), width)
 
 
+def _similarities(strings: list[bytes], marks: list[bytes]) -> np.ndarray:
+    """Normalised kernel, from 0 to 1, of each string with the landmark beside it."""
+    found = np.zeros(len(strings))
+    order = np.argsort([len(s) for s in strings], kind="stable")
+    for a in range(0, len(order), 4096):
+        part = order[a : a + 4096]
+        own, others = _padded([strings[i] for i in part]), _padded([marks[i] for i in part])
+        found[part] = _kernel(own, others) / np.sqrt(np.maximum(_kernel(own, own) * _kernel(others, others), 1e-12))
+    return found
+
+
 def similarity(pieces: list[bytes], landmark: bytes) -> np.ndarray:
     """Normalised kernel, from 0 to 1, of each string with one landmark."""
-    strings = _padded(pieces)
-    mark = np.broadcast_to(np.frombuffer(landmark, dtype=np.uint8), (len(pieces), len(landmark)))
-    own = _kernel(strings, strings) * _kernel(mark[:1], mark[:1])
-    return _kernel(strings, mark) / np.sqrt(np.maximum(own, 1e-12))
+    return _similarities(pieces, [landmark] * len(pieces))
+
+
+_LETTER_BITS = np.zeros(256, dtype=np.uint64)
+_LETTER_BITS[97:123] = np.uint64(1) << np.arange(26, dtype=np.uint64)
+# Other scripts and accents: each byte of a letter counts as a letter.
+_LETTER_BITS[128:] = np.uint64(1) << (26 + np.arange(128, dtype=np.uint64) % np.uint64(38))
+
+
+def _letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of each string of a buffer as bits, and its pairs of letters.
+
+    A pair is two letters in order, at most ``REACH`` apart; pairs are 256 bits for each string.
+    """
+    sizes = ends - starts
+    first = np.cumsum(sizes) - sizes
+    at = np.arange(sizes.sum()) - np.repeat(first - starts, sizes)
+    last = np.repeat(ends, sizes)
+    pairs = np.zeros((len(at), 4), dtype=np.uint64)
+    for apart in range(1, REACH + 1):
+        row = np.flatnonzero(at + apart < last)
+        slot = (data[at[row]].astype(np.uint32) * 167 + data[at[row] + apart].astype(np.uint32) * 13) % 251
+        pairs[row, slot >> 6] |= np.uint64(1) << (slot & 63).astype(np.uint64)
+    return np.bitwise_or.reduceat(_LETTER_BITS[data[at]], first), np.bitwise_or.reduceat(pairs, first, axis=0)
+
+
+@dataclass(frozen=True)
+class LandmarkIndex:
+    """Letters and letter pairs of all landmarks, to find those that a word may be close to."""
+
+    landmarks: tuple[bytes, ...]
+    lengths: np.ndarray
+    letters: np.ndarray
+    pairs: np.ndarray
+    needed: np.ndarray
+
+    def close(self, letters: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of strings and of the landmarks they are compared with."""
+        string, mark = np.nonzero(np.bitwise_count(self.letters & ~letters[:, None]) <= 1)
+        enough = np.bitwise_count(pairs[string] & self.pairs[mark]).sum(axis=1) >= self.needed[mark]
+        return string[enough], mark[enough]
 
 
-def _letter_sets(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The ASCII letters of each word as bits."""
-    bits = np.zeros(257, dtype=np.uint32)
-    bits[97:123] = 1 << np.arange(26)
-    edges = np.stack([starts, ends], axis=1).reshape(-1)
-    return np.bitwise_or.reduceat(np.append(bits[data], np.uint32(0)), edges)[::2]
+@functools.lru_cache(maxsize=2)
+def index_landmarks(landmarks: tuple[bytes, ...]) -> LandmarkIndex:
+    data, ends = np.frombuffer(b"".join(landmarks), dtype=np.uint8), np.cumsum([len(m) for m in landmarks])
+    starts = ends - [len(m) for m in landmarks]
+    letters, pairs = _letters(data, starts, ends)
+    needed = np.maximum(SUBSEQUENCE, np.ceil(LEAST_PAIRS * np.bitwise_count(pairs).sum(axis=1)))
+    return LandmarkIndex(landmarks, ends - starts, letters, pairs, needed)
+
+
+def _compare(index: LandmarkIndex, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Numbers of words, landmarks and similarities, where a word may be close; and the letters of all words.
+
+    Long words are compared piece by piece; of theirs only the first piece's letters are returned.
+    """
+    half = PIECE // 2
+    number = np.maximum(1, -(-(ends - starts - half) // half))
+    word = np.repeat(np.arange(len(starts)), number)
+    begin = starts[word] + half * (np.arange(len(word)) - np.repeat(np.cumsum(number) - number, number))
+    end = np.minimum(begin + PIECE, ends[word])
+    found, letters = [], np.zeros(len(starts), dtype=np.uint64)
+    for a in range(0, len(word), 1 << 15):
+        part = slice(a, a + (1 << 15))
+        own, pairs = _letters(data, begin[part], end[part])
+        heads = begin[part] == starts[word[part]]
+        letters[word[part][heads]] = own[heads]
+        string, mark = index.close(own, pairs)
+        string = a + string
+        strings = [data[b:e].tobytes() for b, e in zip(begin[string], end[string])]
+        found.append((word[string], mark, _similarities(strings, [index.landmarks[k] for k in mark])))
+    return *(np.concatenate(x) for x in zip(*found)), letters
 
 
 def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray) -> list[tuple[int, bytes]]:
@@ -98,63 +174,79 @@ def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.nd
     joined = np.concatenate([[False], single[1:] & single[:-1] & (text[1:] == text[:-1]), [False]])
     heads, tails = np.flatnonzero(single & ~joined[:-1]), np.flatnonzero(single & ~joined[1:])
     long = tails - heads >= 3
-    return [(text[a], data[starts[a : b + 1]].tobytes()) for a, b in zip(heads[long], tails[long])]
+    return [(int(text[a]), data[starts[a : b + 1]].tobytes()) for a, b in zip(heads[long], tails[long])]
 
 
-def _neighbours(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray, masks: np.ndarray, most: int) -> list[np.ndarray]:
-    """Runs of two and three words of one text with up to ``most`` characters in all.
+def _broken(index: LandmarkIndex, sizes: np.ndarray, text: np.ndarray, number: np.ndarray, letters: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Runs of two or three words that may be a landmark broken by spaces: first words, words in a run, landmarks.
 
-    First word, number of words, hash, characters, those of the longest word, and letters as bits.
+    ``number`` is each word's number among the distinct words, which have ``letters``.
     """
-    sizes, runs = ends - starts, []
-    first, total, longest, letters, key = np.arange(len(starts)), sizes, sizes, masks, hashes
-    for count in (2, 3):
-        going = np.flatnonzero(first + count - 1 < len(starts))
-        going = going[text[first[going]] == text[first[going] + count - 1]]
-        last = first[going] + count - 1
-        going, last = (x[total[going] + sizes[last] <= most] for x in (going, last))
-        first, total, longest, letters = first[going], total[going] + sizes[last], np.maximum(longest[going], sizes[last]), letters[going] | masks[last]
-        key = words.mix(key[going]) + hashes[last]
-        runs.append((first, np.full(len(first), count), key, total, longest, letters))
-    return [np.concatenate(x) for x in zip(*runs)]
+    # For each distinct word, a bit for every landmark that has all its letters.
+    fits = np.concatenate([np.packbits((letters[a : a + (1 << 15), None] & ~index.letters) == 0, axis=1) for a in range(0, len(letters), 1 << 15)])
+    heads = np.flatnonzero(fits.any(axis=1)[number] & (sizes < index.lengths.max()))
+    for a in range(0, len(heads), 1 << 17):
+        first = heads[a : a + (1 << 17)]
+        together, total, longest, held = fits[number[first]], sizes[first], sizes[first], letters[number[first]]
+        for count in (2, 3):
+            going = np.flatnonzero(first + count - 1 < len(text))
+            last = first[going] + count - 1
+            near = (text[first[going]] == text[last]) & (total[going] + sizes[last] <= index.lengths.max() + 2)
+            going, last = going[near], last[near]
+            both = together[going] & fits[number[last]]
+            some = both.any(axis=1)
+            going, last, together = going[some], last[some], both[some]
+            first, total, longest, held = first[going], total[going] + sizes[last], np.maximum(longest[going], sizes[last]), held[going] | letters[number[last]]
+            run, mark = np.nonzero(np.unpackbits(together, axis=1, count=len(index.landmarks)))
+            length = index.lengths[mark]
+            whole = (total[run] >= length) & (total[run] <= length + 2) & (longest[run] < length) & (held[run] == index.letters[mark])
+            yield first[run[whole]], count, mark[whole]
+
+
+def close_words(texts: pa.Array, landmarks: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, landmark and similarity of the closest word, where a word comes close at all."""
+    data, bounds = words.text_buffer(texts)
+    hashes, firsts = words.hash_words(texts)
+    if not len(hashes) or not landmarks:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    index = index_landmarks(landmarks)
+    data = words._LOWER[data]
+    starts, ends = words.word_bounds(data, bounds, words.SPACE)
+    text = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    _, once, number = np.unique(hashes, return_index=True, return_inverse=True)
+    word, mark, value, letters = _compare(index, data, starts[once], ends[once])
+
+    # Every occurrence of a word has what was found for it.
+    by_word = np.argsort(number, kind="stable")
+    begins = np.searchsorted(number[by_word], np.arange(len(once) + 1))
+    times = begins[word + 1] - begins[word]
+    occurs = by_word[np.repeat(begins[word] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+    found = [(text[occurs], np.repeat(mark, times), np.repeat(value, times))]
+
+    if spelled := _spelled(data, starts, ends, text):
+        stops = np.cumsum([len(w) for _, w in spelled])
+        word, mark, value, _ = _compare(index, np.frombuffer(b"".join(w for _, w in spelled), dtype=np.uint8), stops - [len(w) for _, w in spelled], stops)
+        found.append((np.array([t for t, _ in spelled])[word], mark, value))
+    for head, count, mark in _broken(index, ends - starts, text, number, letters):
+        runs = [b"".join(data[starts[j] : ends[j]].tobytes() for j in range(h, h + count)) for h in head]
+        found.append((text[head], mark, _similarities(runs, [landmarks[k] for k in mark])))
+
+    where, which, value = (np.concatenate(x) for x in zip(*found))
+    pairs, position = np.unique(where * len(landmarks) + which, return_inverse=True)
+    best = np.zeros(len(pairs))
+    np.maximum.at(best, position, value)
+    return pairs // len(landmarks), pairs % len(landmarks), best
 
 
 def text_features(texts: pa.Array, landmarks: tuple[bytes, ...]) -> np.ndarray:
     """For each text and landmark the similarity of the closest word."""
     result = np.zeros((len(texts), len(landmarks)))
-    data, bounds = words.text_buffer(texts)
-    if not len(data) or not landmarks:
-        return result
-    data = words._LOWER[data]
-    hashes, firsts = words.hash_words(texts)
-    starts, ends = words.word_bounds(data, bounds, words.SPACE)
-    text = np.repeat(np.arange(len(texts)), np.diff(firsts))
-    masks = _letter_sets(data, starts, ends)
-    spelled = _spelled(data, starts, ends, text)
-    head, count, key, total, longest, together = _neighbours(hashes, starts, ends, text, masks, max(map(len, landmarks)) + 2)
-    for k, landmark in enumerate(landmarks):
-        letters = np.uint32(sum(1 << (c - 97) for c in set(landmark) if 97 <= c < 123))
-        close = np.flatnonzero(np.bitwise_count(letters & ~masks) <= 1)
-        _, first, number = np.unique(hashes[close], return_index=True, return_inverse=True)
-        length = len(landmark)
-        broken = np.flatnonzero((total >= length) & (total <= length + 2) & (longest < length) & (letters & ~together == 0))
-        _, once, which = np.unique(key[broken], return_index=True, return_inverse=True)
-        distinct = [data[starts[i] : ends[i]].tobytes() for i in close[first]] + [word for _, word in spelled]
-        distinct += [b"".join(data[starts[j] : ends[j]].tobytes() for j in range(head[i], head[i] + count[i])) for i in broken[once]]
-        pieces = [(i, w[a : a + PIECE]) for i, w in enumerate(distinct) for a in range(0, max(1, len(w) - PIECE // 2), PIECE // 2)]
-        best = np.zeros(len(distinct))
-        by_length = sorted(pieces, key=lambda p: len(p[1]))
-        for a in range(0, len(by_length), 4096):
-            group = by_length[a : a + 4096]
-            np.maximum.at(best, [i for i, _ in group], similarity([p for _, p in group], landmark))
-        np.maximum.at(result[:, k], text[close], best[number])
-        for (where, _), value in zip(spelled, best[len(first) :]):
-            result[where, k] = max(result[where, k], value)
-        np.maximum.at(result[:, k], text[head[broken]], best[len(first) + len(spelled) + which])
+    where, which, value = close_words(texts, landmarks)
+    result[where, which] = value
     return result
 
 
-def choose_landmarks(labelled: DataFrame, count: int) -> tuple[bytes, ...]:
+def choose_landmarks(labelled: DataFrame) -> tuple[bytes, ...]:
     """Words of four or more characters that are surely more frequent in toxic texts."""
     found = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where("length(word) >= 4")
     totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
@@ -162,7 +254,7 @@ def choose_landmarks(labelled: DataFrame, count: int) -> tuple[bytes, ...]:
     seen = found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     p = (F.col("toxic") + F.col("clean")) / (toxic + clean)
     surprise = (F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(p * (1 - p) * (1 / toxic + 1 / clean) + 1e-9)
-    top = seen.withColumn("surprise", surprise).where("surprise > 5").orderBy(F.desc("surprise"), "word").limit(count)
+    top = seen.withColumn("surprise", surprise).where("surprise > 5").orderBy(F.desc("surprise"), "word")
     return tuple(r["word"].encode() for r in top.collect())
 
 
@@ -187,7 +279,7 @@ def _fit(features: np.ndarray, toxic: np.ndarray, cost: float = 1e-3) -> tuple[n
     return w[:-1], float(w[-1]), float(curve[0]), float(curve[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", landmarks: int = MOST_LANDMARKS, texts: int = 12_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", texts: int = 12_000) -> ToxicityModel:
     """Learn from about ``texts`` whole labelled texts, chosen by a hash of the id.
 
     ``labels`` has ``toxic``, 0 or 1, by id; rows without label or text teach
@@ -198,7 +290,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).hint("shuffle_hash")
     sample = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text IS NOT NULL").join(chosen, "id")
     sample = keep(sample.select("text", "toxic"), "labelled-texts")
-    marks = choose_landmarks(sample, landmarks)
+    marks = choose_landmarks(sample)
     if not marks:
         return ToxicityModel((), np.zeros((0, 0)), np.zeros(0), -1.0, 1.0, -10.0)
 
@@ -216,8 +308,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 def _score(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = text_features(batch.column(1), model.landmarks)
-            margin = (features @ model.whitening @ model.weights if model.landmarks else np.zeros(len(features))) + model.bias
+            where, which, value = close_words(batch.column(1), model.landmarks)
+            margin = np.bincount(where, value * (model.whitening @ model.weights)[which], len(batch)) + model.bias
             score = 1 / (1 + np.exp(-np.clip(model.slope * margin + model.offset, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], names=["id", "score"])
 
