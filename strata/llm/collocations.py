@@ -49,11 +49,10 @@ def _windows(longest: int, buckets: int, frequent: frozenset[tuple[str, bytes]])
     """
 
     def pack(grp: str, counts: Counter[bytes]) -> pa.RecordBatch:
-        # Neighbours in this order begin alike, which shrinks what travels.
-        windows = sorted(counts)
+        windows = list(counts)
         begins = [_beginning(window, longest) for window in windows]
         code = [buckets + zlib.crc32(w) % buckets if (grp, b) in frequent else zlib.crc32(b) % buckets for w, b in zip(windows, begins)]
-        columns = [pa.array(code, pa.int32()), pa.array([grp] * len(code), pa.string()), pa.array(windows, pa.binary()).cast(pa.string()), pa.array([counts[w] for w in windows], pa.int64())]
+        columns = [pa.array(code, pa.int32()), pa.array([grp] * len(code), pa.string()), pa.array(windows, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())]
         return pa.RecordBatch.from_arrays(columns, names=["bucket", "grp", "phrase", "a"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +98,8 @@ def phrase_counts(docs: DataFrame, text_column: str, group_column: str, longest:
     buckets = 32 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     windows = count_windows(texts, longest, buckets, frequent_beginnings(texts, longest))
     total = F.sum("a").alias("a")
-    full = windows.where(_words("phrase") == longest).groupBy("bucket", "grp", "phrase").agg(total).where(F.col("a") >= least)
+    # A filter on the phrase would move below the shuffle, which both uses of the windows share.
+    full = windows.groupBy("bucket", "grp", "phrase").agg(F.sum(F.when(_words("phrase") == longest, F.col("a"))).alias("a")).where(F.col("a") >= least)
 
     columns = [f"w{i}" for i in range(1, longest)]
     begins = windows.groupBy("bucket", "grp", F.substring_index("phrase", " ", longest - 1).alias("phrase")).agg(total)
