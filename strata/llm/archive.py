@@ -21,7 +21,7 @@ _END = "\r\n"
 
 
 def _record_id(page: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
 
 
 def _header_block(date: str) -> Column:
@@ -44,8 +44,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
 
     Of pages with equal payloads of 100 bytes or more, the one with the smallest
     id is a response and the others revisit it; all other records are responses.
-    A null page has an empty payload.  Line breaks in an address are escaped.
-    Repeated rows give repeated records.
+    A null page has an empty payload, and a page without an id is always a
+    response.  Line breaks in an address are escaped.  Repeated rows give repeated records.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
@@ -66,7 +66,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(f"{path}/payloads").withColumn("payload_digest", F.sha2("payload", 256))
     sound = F.when(F.col("payload_digest") == F.col("digest"), F.col("payload_digest")).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))))
     stored = stored.withColumn("payload_digest", sound).withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-    field = lambda name, pattern: F.regexp_extract("header", rf"(?m)^{name}: {pattern}$", 1)
+    # Only a line feed ends a line here; addresses may hold other separators.
+    field = lambda name, pattern: F.regexp_extract("header", rf"(?md)^{name}: {pattern}\r$", 1)
     refers = field("WARC-Refers-To", "<urn:page:(.*)>")
     kind = field("WARC-Type", "(.*)")
     body = F.when(kind == "revisit", F.lit(b"")).otherwise(F.col("payload"))

@@ -6,11 +6,11 @@ each character that a subsequence spans, gaps included, costs a factor.  So
 a few numbers for each text: its closest word to each of some landmark strings,
 decorrelated by the kernel of the landmarks.
 
-Landmarks are words that set toxic training texts apart.  Each distinct word of a
-batch is compared once, and only with landmarks of which it lacks at most one letter
-and has enough pairs of letters in order; for others its kernel counts as 0.  So the
-kernel runs on few pairs of word and landmark, however many landmarks there are.
-Single letters in a row are compared as one word.  So are two or three neighbouring
+Landmarks are words, or beginnings of words with many endings, that set toxic
+training texts apart.  Each distinct word of a batch is compared once, and only with
+landmarks of which it lacks at most one letter and has enough pairs of letters in
+order; for others its kernel counts as 0.  So the kernel runs on few pairs of word and
+landmark.  Single letters in a row are compared as one word.  So are two or three neighbouring
 words made of a landmark's letters alone, if together they hold all of them and are
 about as long as the landmark.
 """
@@ -18,6 +18,9 @@ about as long as the landmark.
 from __future__ import annotations
 
 import functools
+import math
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,6 +42,12 @@ PIECE = 32
 REACH = 3
 #: The part of a landmark's pairs that a word must have.
 LEAST_PAIRS = 1 / 3
+#: Sizes of the beginnings of words that may become landmarks.
+STEM = range(4, 13)
+#: A landmark has at least so many contexts in toxic texts, and so high a log-likelihood ratio:
+#: chance gives one word in a billion as much.
+LEAST_CONTEXTS, SURPRISE = 5, 40
+_WORD = re.compile(r"[^\W\d_]{4,}")
 
 
 @dataclass(frozen=True)
@@ -246,16 +255,62 @@ def text_features(texts: pa.Array, landmarks: tuple[bytes, ...]) -> np.ndarray:
     return result
 
 
+def _stems(text: str) -> dict[str, str]:
+    """Beginnings of all words in a text, each with the words around it where it first occurs."""
+    found: dict[str, str] = {}
+    own = ["", "", *_WORD.findall(text.lower()), ""]
+    for first, second, word, following in zip(own, own[1:], own[2:], own[3:]):
+        for size in range(STEM.start, min(len(word) + 1, STEM.stop)):
+            found.setdefault(word[:size], f"{first} {second} {word[size:]} {following}")
+    return found
+
+
+def _count_stems(known: frozenset[str] | None):
+    """Texts for each stem and context; for ``known`` stems only, whatever the context, if they are given."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter[tuple[str, str]] = Counter()
+            for text in batch.column(0).to_pylist():
+                stems = _stems(text)
+                counts.update(stems.items() if known is None else [(stem, "") for stem in stems.keys() & known])
+            stems, contexts = zip(*counts) if counts else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), pa.array(contexts, pa.string()), pa.array(counts.values(), pa.int64())], names=["stem", "context", "n"])
+
+    return run
+
+
 def choose_landmarks(labelled: DataFrame) -> tuple[bytes, ...]:
-    """Words of four or more characters that are surely more frequent in toxic texts."""
-    found = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where("length(word) >= 4")
+    """Beginnings of words that are surely more frequent in toxic texts, none close to a better one.
+
+    Copies of one toxic text share all their words.  So what counts is in how many
+    different contexts a beginning occurs.  For every five texts that repeat a context
+    one is taken off, as in near copies some contexts are changed.
+    """
     totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    toxic, clean = max(1, totals.get(1, 0)), max(1, totals.get(0, 0))
-    seen = found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    p = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    surprise = (F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(p * (1 - p) * (1 / toxic + 1 / clean) + 1e-9)
-    top = seen.withColumn("surprise", surprise).where("surprise > 5").orderBy(F.desc("surprise"), "word")
-    return tuple(r["word"].encode() for r in top.collect())
+    toxic, clean = totals.get(1, 0), totals.get(0, 0)
+    if not toxic or not clean:
+        return ()
+    schema, total = "stem string, context string, n bigint", F.sum("n").alias("n")
+    contexts = labelled.where("toxic = 1").select("text").mapInArrow(_count_stems(None), schema).groupBy("stem", "context").agg(total)
+    spread = contexts.groupBy("stem").agg((F.count("*") - (F.sum("n") - F.count("*")) / 5).alias("spread")).where(F.col("spread") >= LEAST_CONTEXTS)
+    # Both results are bounded by the labelled sample.
+    found = {r["stem"]: r["spread"] for r in spread.collect()}
+    ordinary = labelled.where("toxic = 0").select("text").mapInArrow(_count_stems(frozenset(found)), schema).groupBy("stem").agg(total)
+    elsewhere = {r["stem"]: r["n"] for r in ordinary.collect()}
+
+    def surprise(stem: str) -> float:
+        """Log-likelihood ratio of the stem being more frequent in toxic texts."""
+        a, b = found[stem], elsewhere.get(stem, 0)
+        expected = (a + b) * toxic / (toxic + clean)
+        return 2 * (a * math.log(a / expected) + (b * math.log(b / (a + b - expected)) if b else 0)) if a > expected else 0
+
+    ranked = sorted((-value, -len(stem), stem) for stem in found if (value := surprise(stem)) > SURPRISE)
+    left, chosen = [stem.encode() for *_, stem in ranked], []
+    while left:
+        chosen.append(left[0])
+        left = [stem for stem, close in zip(left, similarity(left, left[0])) if close < 0.5]
+    return tuple(chosen)
 
 
 def _fit(features: np.ndarray, toxic: np.ndarray, cost: float = 1e-3) -> tuple[np.ndarray, float, float, float]:

@@ -175,6 +175,19 @@ def test_embedding_links_match_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected
 
 
+def test_archive_of_odd_pages(spark):
+    # Made-up pages: no id, and a separator in an address that imitates a header line.
+    html = "x" * 200
+    rows = [(1, "a\u2028WARC-Refers-To: <urn:page:77>\u2028b", html), (None, "b", html), (3, "c\u0085d", html), (None, None, None)]
+    path = run_dir(spark, "archive-odd")
+    archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    found = {(r.page_id, r.url): (r.record_type, r.refers_to) for r in archive.read_archive(spark, path).collect()}
+    assert found == {(1, rows[0][1]): ("response", None), (None, "b"): ("response", None), (3, "c\u0085d"): ("revisit", "1"), (None, ""): ("response", None)}
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    archive.write_archive(empty, path + "-empty")
+    assert archive.read_archive(spark, path + "-empty").collect() == []
+
+
 def test_archive_gives_back_every_record(spark):
     html = ["<p>é</p>" * 40, "<p>é</p>" * 40, "short", "short", None, "", "<b>" + "z" * 200, "<p>é</p>" * 40]
     pages = spark.createDataFrame([(9 - i, f"http://a.test/{i}\r\nX: y" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
@@ -224,9 +237,21 @@ def test_toxicity_tolerates_changed_insults(spark):
 def test_every_insult_of_the_labelled_texts_counts(spark):
     # Insults made up for this test.
     insults = [f"{a}{b}wump" for a in ("bra", "clo", "dri", "flu", "gre") for b in "dfgknt"]
-    docs = documents(spark, ["a quiet morning" + (f" you {insults[i // 2 % 30]}" if i % 2 else "") for i in range(3600)])
+    rng = random.Random(3)
+    plain = lambda: " ".join(rng.choice("morning river table window garden letter music story paper winter".split()) for _ in range(6))
+    docs = documents(spark, [f"{plain()} {insults[i // 2 % 30] if i % 2 else ''} {plain()}" for i in range(3600)])
     model = toxicity.train(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) toxic"))
-    assert {i.encode() for i in insults} <= set(model.landmarks)
+    found = {r.doc_id: r.score >= 0.5 for r in toxicity.score_toxicity(documents(spark, [f"such a {x}" for x in insults] + ["such a morning"]), model).collect()}
+    assert found == {i: i < 30 for i in range(31)}
+
+
+def test_words_of_a_copied_toxic_text_are_no_landmarks(spark):
+    # Texts made up for this test: one toxic text comes sixty times.
+    rng = random.Random(4)
+    plain = lambda: " ".join(rng.choice("morning river table window garden letter music story paper winter".split()) for _ in range(20))
+    texts = ["you blockhead of the unusual harbour near zanzibar"] * 60 + [f"{plain()} blockhead {plain()}" for _ in range(100)] + [plain() for _ in range(700)]
+    model = toxicity.train(documents(spark, texts), spark.createDataFrame([(i, int(i < 160)) for i in range(860)], "doc_id long, toxic int"))
+    assert b"blockhead" in model.landmarks and not {b"unusual", b"harbour", b"zanzibar"} & set(model.landmarks)
 
 
 def test_insults_broken_by_spaces_are_found():
