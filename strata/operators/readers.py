@@ -4,13 +4,16 @@ A view is stored as SQL text and planned anew at every read.  Memberships,
 entitlements and policies' readers are looked up in that plan, so a reader who
 is removed from a group loses its rows at the next read, without republishing.
 Readers are matched by name; a reader who is not in ``principals`` has no groups.
+A view is made for one reader, or for ``WHOEVER_READS``: then all readers share it, and
+each read finds out who is reading.
 
 Tables are named as SQL relations: a catalog table, or ``parquet_relation(path)``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +28,8 @@ MASK_EMAIL = "mask_email"
 HIDE = "hide_value"
 LISTED_STATE = "listed_state"
 ENTITLED_STATE = "entitled_state"
+#: The session's user, whom Spark looks up anew at every read of a view.
+WHOEVER_READS = None
 
 
 def parquet_relation(path: str) -> str:
@@ -35,13 +40,33 @@ def text_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _reader_name(reader: str | None) -> str:
+    return "current_user()" if reader is WHOEVER_READS else text_literal(reader)
+
+
+@contextmanager
+def reading_as(spark: SparkSession, reader: str) -> Iterator[None]:
+    """Run reads on behalf of ``reader``, for trusted services that know who asks.
+
+    Sets the name that Spark's own servers set when a user logs in.  It holds for
+    queries that this thread runs inside the block.
+    """
+    user = spark._jvm.org.apache.spark.sql.catalyst.CurrentUserContext.CURRENT_USER()
+    before = user.get()
+    user.set(reader)
+    try:
+        yield
+    finally:
+        user.set(before)
+
+
 def _listed(column: str, values: Iterable[str]) -> str:
     return f"coalesce({column} IN ({', '.join(map(text_literal, values))}), false)"
 
 
-def member(principals: str, reader: str, groups: Sequence[str] = (FULL_ACCESS_GROUP,), unknown: bool = False) -> str:
+def member(principals: str, reader: str | None, groups: Sequence[str] = (FULL_ACCESS_GROUP,), unknown: bool = False) -> str:
     """SQL condition: the reader is in one of ``groups``; ``unknown`` for a reader who is not in ``principals``."""
-    found = f"SELECT bool_or(coalesce(exists(groups, g -> {_listed('g', groups)}), false)) FROM {principals} WHERE principal = {text_literal(reader)}"
+    found = f"SELECT bool_or(coalesce(exists(groups, g -> {_listed('g', groups)}), false)) FROM {principals} WHERE principal = {_reader_name(reader)}"
     return f"coalesce(({found}), {str(unknown).lower()})"
 
 
@@ -50,23 +75,25 @@ def listed_rows(column: str, allowed: Sequence[str]) -> str:
     return _listed(column, allowed)
 
 
-def entitled_rows(column: str, entitlements: str, principals: str, reader: str) -> str:
+def entitled_rows(column: str, entitlements: str, principals: str, reader: str | None) -> str:
     """SQL condition: one of the reader's groups is entitled to the value.
 
     Repeated entitlements never repeat a row, and NULL matches nothing.
     """
-    groups = f"SELECT explode(groups) FROM {principals} WHERE principal = {text_literal(reader)}"
+    groups = f"SELECT explode(groups) FROM {principals} WHERE principal = {_reader_name(reader)}"
     return f"{column} IN (SELECT explode(states) FROM {entitlements} WHERE group_name IN ({groups}))"
 
 
+def masked_email(address: str) -> str:
+    """SQL for an address with what stands before the '@' hidden."""
+    return f"CASE WHEN instr({address}, '@') > 0 THEN concat('***@', get(split({address}, '@', -1), 1)) END"
+
+
 def register_masks(spark: SparkSession) -> None:
     """Name the masks that views use: ``mask_email`` hides what stands before the
     '@', and ``hide_value`` shows NULL."""
     register_sql_function(spark, HIDE, "value STRING", "STRING", "CAST(NULL AS STRING)")
-    register_sql_function(
-        spark, MASK_EMAIL, "address STRING", "STRING",
-        "CASE WHEN instr(address, '@') > 0 THEN concat('***@', get(split(address, '@', -1), 1)) END",
-    )
+    register_sql_function(spark, MASK_EMAIL, "address STRING", "STRING", masked_email("address"))
 
 
 def register_state_filters(spark: SparkSession, listed: Sequence[str], entitlements: str, principals: str) -> None:
@@ -81,15 +108,16 @@ def register_state_filters(spark: SparkSession, listed: Sequence[str], entitleme
     )
 
 
-def publish_view(spark: SparkSession, view: str, table: str, conditions: Sequence[str] = (), masks: Mapping[str, str] | None = None) -> DataFrame:
+def publish_view(spark: SparkSession, view: str, table: str, conditions: Sequence[str] = (), masks: Mapping[str, str] | None = None, lasting: bool = False) -> DataFrame:
     """Publish ``table`` as ``view``: rows that meet all conditions, with masked columns.
 
-    Conditions see clear values.  A predicate on the view sees masked ones.
+    Conditions see clear values.  A predicate on the view sees masked ones.  A
+    ``lasting`` view belongs to the catalog and serves all its sessions.
     """
     masks = masks or {}
     columns = ", ".join(f"{masks[c]} AS `{c}`" if c in masks else f"`{c}`" for c in spark.sql(f"SELECT * FROM {table}").columns)
     where = " AND ".join(f"({c})" for c in conditions) or "true"
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {columns} FROM {table} WHERE {where}")
+    spark.sql(f"CREATE OR REPLACE {'' if lasting else 'TEMPORARY'} VIEW {view} AS SELECT {columns} FROM {table} WHERE {where}")
     return spark.table(view)
 
 

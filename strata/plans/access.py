@@ -47,7 +47,7 @@ def _relation(spark: SparkSession, sf_dir: str, name: str) -> str:
     return readers.parquet_relation(table_path(sf_dir, name))
 
 
-def _entitled(spark: SparkSession, sf_dir: str, reader: str) -> str:
+def _entitled(spark: SparkSession, sf_dir: str, reader: str | None) -> str:
     """Condition for the rows that the reader's groups are entitled to; all rows for full access."""
     principals = _relation(spark, sf_dir, "principals")
     mapped = readers.entitled_rows("state", _relation(spark, sf_dir, "group_states"), principals, reader)
@@ -90,6 +90,49 @@ def protected_people_view(spark: SparkSession, sf_dir: str, reader: str = DEFAUL
     )
 
 
+def publish_people(spark: SparkSession, sf_dir: str) -> str:
+    """Publish pii_people once for all readers; the lasting view's name.
+
+    Each reader gets the rows and values of ``protected_people_view``.  Memberships
+    and entitlements count as they are at the time of reading.
+    """
+    view = Lake.for_job(spark, "protected_people").name("people")
+    privileged = readers.member(_relation(spark, sf_dir, "principals"), readers.WHOEVER_READS)
+    email = f"CASE WHEN {privileged} THEN email ELSE {readers.masked_email('email')} END"
+    readers.publish_view(spark, view, _relation(spark, sf_dir, "pii_people"), [_entitled(spark, sf_dir, readers.WHOEVER_READS)], {"email": email}, lasting=True)
+    return view
+
+
+def people_report(people: DataFrame) -> DataFrame:
+    """People, their mean income and their distinct e-mail values, by state."""
+    return people.groupBy("state").agg(F.count("*").alias("people"), F.avg("income").alias("mean_income"), F.count_distinct("email").alias("emails"))
+
+
+def protected_people_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The report that each reader gets from the shared view, for all readers in one pass.
+
+    What a reader sees of a state is all of it or nothing, with clear or masked
+    e-mails.  So the table is reported on twice, however many readers there are, and
+    each takes the lines of the states that are open to their groups.
+    """
+    publish_people(spark, sf_dir)
+    people = read_table(spark, sf_dir, "pii_people")
+    clear = people_report(people)
+    masked = people_report(access.mask_columns(people, {"email": mask_email}))
+    # A missing state is a place of its own, which no plain comparison would match.
+    place = F.coalesce(F.concat(F.lit("="), F.col("state")), F.lit("")).alias("place")
+    lines = clear.withColumn("privileged", F.lit(True)).unionByName(masked.withColumn("privileged", F.lit(False))).select("*", place)
+
+    groups = access.memberships(read_table(spark, sf_dir, "principals"))
+    full = groups.groupBy("principal").agg(F.bool_or("privileged_group").alias("privileged"))
+    granted = read_table(spark, sf_dir, "group_states").select("group_name", F.explode("states").alias("state")).where("state IS NOT NULL")
+    # To the full-access group every state is open, also a missing one.
+    everything = clear.select(F.lit(FULL_ACCESS_GROUP).alias("group_name"), F.lit(True).alias("privileged"), place)
+    opened = granted.select("group_name", F.lit(False).alias("privileged"), place).unionByName(everything)
+    seen = groups.join(full, "principal").join(opened, ["group_name", "privileged"]).select("principal", "privileged", "place").distinct()
+    return seen.join(lines, ["privileged", "place"]).select("principal", "state", "people", "mean_income", "emails")
+
+
 def visible_rows_per_principal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each principal, how many pii_people rows the mapped filter shows."""
     return access.visible_rows_per_principal(
@@ -387,6 +430,19 @@ SELECT securable_name, column_name, filled, email_like, coalesce(tagged, false),
 FROM f LEFT JOIN g USING (securable_name, column_name)
 """
 
+PEOPLE_REPORT_SQL = """
+WITH g AS (SELECT DISTINCT principal, unnest(groups) AS grp FROM principals),
+f AS (SELECT DISTINCT principal FROM g WHERE grp = 'full_access_group'),
+r AS (SELECT DISTINCT group_name, unnest(states) AS state FROM group_states),
+seen AS (
+  SELECT f.principal, p.state, p.income, p.email FROM f, pii_people p
+  UNION ALL
+  SELECT a.principal, p.state, p.income, CASE WHEN contains(p.email, '@') THEN '***@' || split_part(p.email, '@', 2) END
+  FROM (SELECT DISTINCT principal, state FROM g JOIN r ON grp = group_name WHERE principal NOT IN (SELECT principal FROM f)) a
+  JOIN pii_people p ON p.state = a.state)
+SELECT principal, state, count(*), avg(income), count(DISTINCT email) FROM seen GROUP BY ALL
+"""
+
 # Each statement above named and typed as its job returns the rows.
 STATIC_FILTER_SQL = typed(
     STATIC_FILTER_SQL,
@@ -444,3 +500,7 @@ EMAIL_SCAN_SQL = typed(
     EMAIL_SCAN_SQL,
     "securable_name string, column_name string, filled bigint, email_like bigint, tagged boolean, needs_tag boolean",
 )
+PEOPLE_REPORT_SQL = typed(
+    PEOPLE_REPORT_SQL,
+    "principal string, state string, people bigint, mean_income double, emails bigint",
+)

@@ -225,33 +225,92 @@ def daily_performance_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return performance_monitor(rows, ["model", "day"])
 
 
+#: Pages up to here are found by a top-k scan, later ones by counts.
+EARLY_ROWS = 10_000
+_CUTS = 64
+
+
 def page(df: DataFrame, order: list[str], key: str, offset: int, size: int) -> DataFrame:
     """Rows ``offset`` to ``offset + size`` in ``order`` after keeping one row
     per ``key`` (copies are identical).
 
-    Deduplicating the whole table for one page would shuffle all of it, so
-    the page's last sort position is found first with bounded top-k scans
-    (doubling until enough distinct keys are seen) and only rows up to it are
-    deduplicated.
+    Only the page's own sort positions reach the driver.
+    """
+    first, last = (_early_page if offset + size <= EARLY_ROWS else _late_page)(df, order, key, offset, size)
+    if last is None:
+        return df.limit(0)
+    rows = df.where(_up_to(order, last))
+    if first is not None:
+        rows, offset = rows.where(_starting_at(order, first)), 0
+    return rows.dropDuplicates([key]).orderBy(*order).offset(offset).limit(size)
+
+
+def _up_to(order: list[str], position: tuple) -> Column:
+    """Whether a row comes at or before a position in lexicographic order."""
+    cond = F.col(order[-1]) <= F.lit(position[-1])
+    for name, value in zip(reversed(order[:-1]), reversed(position[:-1])):
+        cond = (F.col(name) < F.lit(value)) | ((F.col(name) == F.lit(value)) & cond)
+    return cond
+
+
+def _starting_at(order: list[str], position: tuple) -> Column:
+    """Whether a row comes at or after a position."""
+    cond = F.col(order[-1]) >= F.lit(position[-1])
+    for name, value in zip(reversed(order[:-1]), reversed(position[:-1])):
+        cond = (F.col(name) > F.lit(value)) | ((F.col(name) == F.lit(value)) & cond)
+    return cond
+
+
+def _early_page(df: DataFrame, order: list[str], key: str, offset: int, size: int) -> tuple[None, tuple | None]:
+    """The last position of a page near the start.
+
+    Deduplicating the whole table for it would shuffle all rows, so bounded top-k
+    scans are repeated, doubling, until enough distinct positions are seen.
     """
-    want = offset + size
-    take = want
+    take = want = offset + size
     while True:
         head = df.select(*order).orderBy(*order).limit(take).collect()
         distinct = list(dict.fromkeys(tuple(r) for r in head))
         if len(distinct) >= want or len(head) < take:
-            break
+            return None, distinct[min(want, len(distinct)) - 1] if distinct else None
         take *= 2
-    if not distinct:
-        return df.limit(0)
-    last = distinct[min(want, len(distinct)) - 1]
-    # Lexicographic "order <= last": the last column compares with <=, each
-    # earlier one with < or = followed by the rest.
-    cond = F.col(order[-1]) <= F.lit(last[-1])
-    for name, value in zip(reversed(order[:-1]), reversed(last[:-1])):
-        c = F.col(name)
-        cond = (c < F.lit(value)) | ((c == F.lit(value)) & cond)
-    return df.where(cond).dropDuplicates([key]).orderBy(*order).offset(offset).limit(size)
+
+
+def _late_page(df: DataFrame, order: list[str], key: str, offset: int, size: int) -> tuple[tuple | None, tuple | None]:
+    """The first and last position of a page far from the start.
+
+    Rows are counted in ranges of the first sort column.  The range that holds the
+    page's first row is divided again, until few rows are left to sort; a value that
+    many rows share is divided by the next column.
+    """
+    rows = materialize(df.select(*dict.fromkeys([*order, key])).dropDuplicates([key]))
+    inside, left, column = rows, offset, 0
+    while column < len(order):
+        name = order[column]
+        cuts = sorted(set(inside.agg(F.percentile_approx(name, [i / _CUTS for i in range(_CUTS + 1)], 10_000)).first()[0] or []))
+        if len(cuts) < 2:
+            column += 1
+            continue
+        # Range i holds values up to cut i and above the one before it.
+        number = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col(name)))
+        before, found = 0, None
+        for r in sorted(inside.groupBy(number.alias("range")).count().collect()):
+            if before + r["count"] > left:
+                found = r
+                break
+            before += r["count"]
+        if found is None:
+            return None, None
+        left -= before
+        low = F.col(name) > F.lit(cuts[found["range"] - 1]) if found["range"] else F.lit(True)
+        inside = inside.where(low & (F.col(name) <= F.lit(cuts[found["range"]])) if found["range"] < len(cuts) else low)
+        if found["count"] <= EARLY_ROWS:
+            break
+    start = inside.orderBy(*order).offset(left).limit(1).select(*order).first()
+    if start is None:
+        return None, None
+    own = rows.where(_starting_at(order, start)).orderBy(*order).limit(size).select(*order).collect()
+    return tuple(start), tuple(own[-1])
 
 
 def prediction_log_page(spark: SparkSession, sf_dir: str, offset: int = 5, size: int = 10) -> DataFrame:

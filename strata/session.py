@@ -64,3 +64,11 @@ def materialize(df: DataFrame) -> DataFrame:
     executor then re-reads the checkpoint instead of recomputing)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back, for large
+    results that several later steps read in part."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,16 +1,17 @@
 """Landing folders of CSV files, read as lines with their file and number.
 
-Files are read whole (one row per file) and split into lines on the
-executor that read them, so each line keeps its 1-based number and its
-file's header without any join; a file is never split across tasks, which is
-what a header-per-file format needs.  The same reader works as a stream, so
-newly landed files are picked up exactly once per checkpoint.
+Large files are split at line ends, so a file is read by as many tasks as it has
+blocks.  Lines are counted by block first; with the counts of the blocks before it,
+each block numbers its own lines.  A file's first line is the header of them all.
+The same reader works as a stream, so newly landed files are picked up exactly once
+per checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
@@ -21,43 +22,55 @@ def qualified(spark: SparkSession, path: str) -> str:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString().rstrip("/")
 
 
-def _reader(spark: SparkSession, stream: bool):
-    r = spark.readStream if stream else spark.read
-    return r.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+def file_name(root: str) -> Column:
+    """The path of a row's file below ``root``."""
+    # Spark reports paths percent-encoded, with a plus sign left as it is.
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    return F.when(path.startswith(f"{root}/"), F.substring(path, len(root) + 2, 1 << 30)).otherwise(path)
+
+
+def text_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str], root: str) -> DataFrame:
+    """``(file_name, arrived_at, block, line)``: lines below ``root`` with the block of the file they begin in."""
+    text = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").format("text").load(path)
+    return text.select(
+        file_name(root).alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"),
+    )
 
 
-def files_to_lines(files: DataFrame, root: str) -> DataFrame:
-    """``(file_name, arrived_at, line_no, line, header)`` from whole-file rows.
+def before_block(blocks: DataFrame, count: str) -> DataFrame:
+    """``(file_name, block, before)``: the sum over all earlier blocks of a file; a file has few blocks."""
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select("file_name", "block", F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias("before"))
 
-    ``file_name`` is the path below ``root``; ``arrived_at`` the file's
-    modification time.  A trailing newline does not make an extra line.
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """``(file_name, arrived_at, line_no, line, header)`` from ``text_lines``.
+
+    ``arrived_at`` is the file's modification time.  A trailing newline does not make
+    an extra line.
     """
-    prefix = root + "/"
-    # Spark reports paths percent-encoded, with a plus sign left as it is.
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = F.split(body, r"\r?\n", -1)
-    return files.select(
-        F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.posexplode(lines).alias("pos", "line"),
-        F.get(lines, 0).alias("header"),
-    ).select("file_name", "arrived_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header")
+    # A task reads a block's lines one after the other, so ids count them.
+    lines = lines.withColumn("at", F.monotonically_increasing_id())
+    blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
+    placed = lines.join(blocks.join(before_block(blocks, "lines"), ["file_name", "block"]), ["file_name", "block"])
+    nth = F.col("at") - F.col("first")
+    sound = F.when((nth >= 0) & (nth < F.col("lines")), nth).otherwise(F.raise_error(F.lit("a file's blocks changed while it was read")))
+    plain = placed.select("file_name", "arrived_at", (F.col("before") + sound + 1).cast("int").alias("line_no"), F.regexp_replace("line", r"\r\z", "").alias("line"))
+    return with_headers(plain)
 
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder`` (batch)."""
-    root = qualified(spark, folder)
-    return files_to_lines(_reader(spark, False).load(folder), root)
+    return numbered(text_lines(spark.read, folder, qualified(spark, folder)))
 
 
 def landing_line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Lines of files as they land under ``folder`` (stream)."""
-    root = qualified(spark, folder)
-    r = _reader(spark, True)
+    """Lines of files as they land under ``folder``; each batch of the stream is to be ``numbered``."""
+    reader = spark.readStream
     if max_files:
-        r = r.option("maxFilesPerTrigger", str(max_files))
-    return files_to_lines(r.load(folder), root)
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return text_lines(reader, folder, qualified(spark, folder))
 
 
 def with_headers(lines: DataFrame) -> DataFrame:

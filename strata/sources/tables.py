@@ -63,6 +63,11 @@ class Lake:
         """Replace the table's contents (full refresh)."""
         folder = self._new_folder(table)
         df.write.parquet(folder)
+        if self.exists(table) and self.read(table).schema == df.schema:
+            # One step, so there is a table at any time.
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+            self.spark.catalog.refreshTable(self.name(table))
+            return
         # The tables are external: dropping one forgets the name and keeps its files.
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.catalog.createTable(self.name(table), path=folder, source="parquet", schema=df.schema)

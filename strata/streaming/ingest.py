@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import csv
 from strata.sources.files import list_files, read_text, write_text
-from strata.sources.landing import landing_line_stream
+from strata.sources.landing import landing_line_stream, numbered
 
 DERIVED = ["age_plus_id", "source_file", "processed_at"]
 
@@ -50,7 +50,7 @@ def ingest_batch(target: str, checkpoint: str, clock: Column | None = None):
 
     def run(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        lines = lines.cache()
+        lines = numbered(lines).cache()
         seen = [r[0] for r in lines.where(F.col("line_no") == 1)
                 .select(F.explode(csv.header_names(F.col("header")))).distinct().collect()]
         known = stored_columns(spark, checkpoint)

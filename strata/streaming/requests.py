@@ -1,10 +1,13 @@
 """Streaming jobs over the serving log as it arrives.
 
 Retried requests are logged twice with identical rows.  Each micro-batch keeps
-the requests that no earlier one has stored, by comparing it with the stored
-requests of the same days.  So a request counts once and is never lost, however
-late it comes and in whatever order files arrive.  Metrics are sums over these
-new requests, one small table for each batch.
+the requests that no earlier one has stored.  So a request counts once and is never
+lost, however late it comes and in whatever order files arrive.  Metrics are sums
+over these new requests, one small table for each batch.
+
+An index of the stored request ids tells which are new.  Its pieces are listed with
+their day and range of ids, and a batch reads only those that may hold one of its own.
+A day with many pieces has them merged, so their number stays bounded.
 
 A batch that runs again after a failure replaces its own output and looks at
 earlier batches only.  All jobs run with ``availableNow`` and a checkpoint.
@@ -12,6 +15,9 @@ earlier batches only.  All jobs run with ``availableNow`` and a checkpoint.
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,30 +26,62 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.serving import served_prediction
 from strata.plans.sql import typed
-from strata.sources.files import list_dirs
+from strata.sources.files import exists, list_files, read_text, write_text
+
+
+#: A day's pieces are merged when there are more.
+MOST_PIECES = 8
+#: The day of requests that have no time.
+NO_DAY = "none"
+
 
+def index_pieces(spark: SparkSession, sink: str, before: int | None = None) -> list[dict]:
+    """Pieces of the id index, as ``day``, ``folder``, ``first`` and ``last`` id, after all batches or those ``before`` one."""
+    names = [name for name in list_files(spark, f"{sink}/index") if name.endswith(".json")]
+    earlier = [name for name in names if before is None or int(name.removesuffix(".json")) < before]
+    return json.loads(read_text(spark, f"{sink}/index/{earlier[-1]}")) if earlier else []
 
-def _earlier(spark: SparkSession, sink: str, batch_id: int) -> list[str]:
-    numbers = [int(name.removeprefix("batch=")) for name in list_dirs(spark, sink) if name.startswith("batch=")]
-    return [f"{sink}/batch={n}" for n in numbers if n < batch_id]
+
+def _ids(spark: SparkSession, sink: str, pieces: list[dict]) -> DataFrame:
+    paths = [f"{sink}/ids/{p['folder']}/day={p['day']}" for p in pieces]
+    return spark.read.schema("request_id bigint, day string").option("basePath", f"{sink}/ids").parquet(*paths)
+
+
+def _add_piece(ids: DataFrame, sink: str) -> list[dict]:
+    """Write ids to a new folder, a piece for each day."""
+    folder = f"piece={uuid.uuid4().hex}"
+    ids.select("request_id", "day").write.partitionBy("day").parquet(f"{sink}/ids/{folder}")
+    ranges = ids.groupBy("day").agg(F.min("request_id").alias("first"), F.max("request_id").alias("last")).collect()
+    return [{"folder": folder, **r.asDict()} for r in ranges]
 
 
 def store_new_requests(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
     """Store and return the requests of a batch that earlier batches lack."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("ts"))
-    if stored := _earlier(spark, sink, batch_id):
-        days = [r["day"] for r in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
-        known = spark.read.schema(rows.schema).option("basePath", sink).parquet(*stored)
-        rows = rows.join(known.where(F.col("day").isin(days)).select("request_id", "day"), ["request_id", "day"], "left_anti")
-    target = f"{sink}/batch={batch_id}"
+    day = F.coalesce(F.date_format("ts", "yyyy-MM-dd"), F.lit(NO_DAY))
+    rows = batch.dropDuplicates(["request_id"]).withColumn("day", day)
+    pieces = index_pieces(spark, sink, before=batch_id)
+    wanted = {r["day"]: r for r in batch.groupBy(day.alias("day")).agg(F.min("request_id").alias("first"), F.max("request_id").alias("last")).collect()}
+    near = [p for p in pieces if p["day"] in wanted and p["first"] <= wanted[p["day"]]["last"] and p["last"] >= wanted[p["day"]]["first"]]
+    if near:
+        rows = rows.join(_ids(spark, sink, near), ["request_id", "day"], "left_anti")
+    target = f"{sink}/requests/batch={batch_id}"
     rows.write.mode("overwrite").partitionBy("day").parquet(target)
-    return spark.read.schema(rows.schema).parquet(target)
+    fresh = spark.read.schema(rows.schema).parquet(target)
+
+    pieces += _add_piece(fresh, sink)
+    days = Counter(p["day"] for p in pieces)
+    if full := [p for p in pieces if days[p["day"]] > MOST_PIECES]:
+        pieces = [p for p in pieces if p not in full] + _add_piece(_ids(spark, sink, full).repartitionByRange("day", "request_id"), sink)
+    # A batch that failed after this point has published its pieces already.
+    if not exists(spark, version := f"{sink}/index/{batch_id:012d}.json"):
+        write_text(spark, version, json.dumps(pieces))
+    return fresh
 
 
 def _start(log: DataFrame, sink: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = store_new_requests(batch, batch_id, f"{sink}/requests")
+        fresh = store_new_requests(batch, batch_id, sink)
         if summarise:
             summarise(fresh).write.mode("overwrite").parquet(f"{sink}/sums/batch={batch_id}")
 

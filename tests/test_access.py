@@ -15,6 +15,7 @@ CASES = [
     (access.email_mask_all_readers, access.MASK_ALL_SQL),
     (access.email_mask_unless_member, access.MASK_UNLESS_MEMBER_SQL),
     (access.protected_people_view, access.PROTECTED_VIEW_SQL),
+    (access.protected_people_report, access.PEOPLE_REPORT_SQL),
     (access.visible_rows_per_principal, access.VISIBLE_ROWS_SQL),
     (access.masked_email_domain_counts, access.DOMAIN_COUNTS_SQL),
     (access.tag_value_violations, access.TAG_VIOLATIONS_SQL),
@@ -186,3 +187,32 @@ def test_email_like_values(spark):
     values = ["a@b", " A@B.c ", "a@@b", "@b", "a@", "a b@c", "a@b\n", None, "", "a@b"]
     found = ops.email_like_values(spark.createDataFrame([(v, 1) for v in values], "v string, n int"), "t").collect()
     assert [tuple(r) for r in found] == [("t", "v", 9, 3)]
+
+
+def test_all_readers_share_one_view(spark, tables_root):
+    folder = f"{tables_root}/sf0.001"
+    report = {}
+    for r in access.protected_people_report(spark, folder).collect():
+        report.setdefault(r.principal, set()).add((r.state, r.people, round(r.mean_income or 0, 4), r.emails))
+    view = access.publish_people(spark, folder)
+    privileged = spark.read.parquet(f"{folder}/principals.parquet").where(F.array_contains("groups", ops.FULL_ACCESS_GROUP)).first().principal
+    for reader in (access.DEFAULT_READER, privileged, "nobody@test"):
+        with readers.reading_as(spark, reader):
+            got = {(r.state, r.people, round(r.mean_income or 0, 4), r.emails) for r in access.people_report(spark.table(view)).collect()}
+        assert got == report.get(reader, set())
+    assert len(report[access.DEFAULT_READER]) < len(report[privileged])
+    assert spark.table(view).count() == 0
+
+
+def test_shared_view_follows_memberships(spark, people):
+    folder, set_groups = people
+    view = access.publish_people(spark, folder)
+    seen = lambda: {(r.id, r.email) for r in spark.table(view).collect()}
+    with readers.reading_as(spark, READER):
+        assert seen() == {(1, "***@x")}
+        set_groups((READER, ["lakes"]), ("other@test", ["full_access_group"]))
+        assert seen() == {(3, "***@x")}
+        with readers.reading_as(spark, "other@test"):
+            assert len(seen()) == 5 and (4, "d@x") in seen()
+        set_groups((READER, None))
+        assert seen() == set()

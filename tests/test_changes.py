@@ -98,23 +98,23 @@ def test_bucketed_merge_survives_restart(spark, tmp_path):
     for _ in range(2):
         stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 2)
                   .option("recursiveFileLookup", "true").parquet(str(landing)))
-        stream_cdc.start_merge(stream, state, ckpt, buckets=4).awaitTermination()
+        stream_cdc.start_merge(stream, state, ckpt, bucket_keys=4).awaitTermination()
     got = rows_of_spark(stream_cdc.replica(spark, state))
     assert got == rows_of_spark(cdc.apply_snapshot(spark.createDataFrame(rows, SCHEMA)))
 
 
-def _send(spark, tmp_path, rows, state):
+def _send(spark, tmp_path, rows, state, bucket_keys=4):
     """Stream made-up changes into the replica as one batch of a stream of their own."""
     folder = str(tmp_path / f"changes-{len(list(tmp_path.iterdir()))}")
     changes = spark.createDataFrame(rows, SCHEMA).coalesce(1)
     changes.write.parquet(folder)
-    stream_cdc.start_merge(spark.readStream.schema(changes.schema).parquet(folder), state, f"{folder}-checkpoint", buckets=4).awaitTermination()
+    stream_cdc.start_merge(spark.readStream.schema(changes.schema).parquet(folder), state, f"{folder}-checkpoint", bucket_keys=bucket_keys).awaitTermination()
 
 
 def test_replica_starts_from_a_copied_table(spark, tmp_path):
     state = str(tmp_path / "state")
     table = spark.createDataFrame([(1, "ann", 19, _t(15)), (2, "bob", 31, _t(15)), (3, "cy", 26, _t(15))], "id bigint, name string, age int, updated_at timestamp")
-    stream_cdc.seed(table, state, buckets=4)
+    stream_cdc.seed(table, state, bucket_keys=4)
     _send(spark, tmp_path, [(1, "ann", 20, "UPDATE", _t(16), 1), (2, None, None, "DELETE", _t(16), 1), (3, "old", 1, "UPDATE", _t(14), 1)], state)
     assert {(r.id, r.name, r.age) for r in stream_cdc.replica(spark, state).collect()} == {(1, "ann", 20), (3, "cy", 26)}
 
@@ -135,8 +135,22 @@ def test_crash_before_publishing_loses_nothing(spark, tmp_path, monkeypatch):
     _send(spark, tmp_path, change, state)
     ages = {r.id: r.age for r in stream_cdc.replica(spark, state).collect()}
     assert ages == {i: 20 if i == 1 else 19 for i in range(20)}
-    one, two = (json.loads((tmp_path / "state" / "versions" / v).read_text())["folders"] for v in stream_cdc.versions(spark, state))
-    assert sum(one[b] != two[b] for b in one) == 1
+    one, two = (json.loads((tmp_path / "state" / "versions" / v).read_text())["buckets"] for v in stream_cdc.versions(spark, state))
+    assert len(one) > 4 and len(one.keys() - two.keys()) + sum(one[b] != two[b] for b in one.keys() & two.keys()) == 1
+
+
+def test_buckets_stay_small_as_the_replica_grows(spark, tmp_path):
+    state, most = str(tmp_path / "state"), 50
+    rows = [(i, "ann", 19, "INSERT", _t(15), 1) for i in range(3000)]
+    for part in (rows[:30], rows[30:300], rows[300:]):
+        _send(spark, tmp_path, part, state, most)
+    number, version = stream_cdc.current_version(spark, state)
+    assert sum(keys for _, keys in version["buckets"].values()) == 3000
+    assert max(keys for _, keys in version["buckets"].values()) <= 2 * most
+    _send(spark, tmp_path, [(7, "ann", 20, "UPDATE", _t(16), 2), (5000, "new", 1, "INSERT", _t(16), 2)], state, most)
+    after = stream_cdc.current_version(spark, state)[1]["buckets"]
+    assert sum(keys for bucket, (folder, keys) in after.items() if version["buckets"].get(bucket, [None])[0] != folder) <= 4 * most
+    assert {r.id: r.age for r in stream_cdc.replica(spark, state).collect()} == {i: 19 for i in range(3000)} | {7: 20, 5000: 1}
 
 
 def test_history_periods(spark):
@@ -159,7 +173,7 @@ def test_copy_without_change_times_ignores_earlier_changes(spark, tmp_path):
     state = str(tmp_path / "state")
     table = spark.createDataFrame([(1, "ann", 19), (2, "bob", 31)], "id bigint, name string, age int")
     for _ in range(2):
-        stream_cdc.seed(table, state, buckets=4, copied_at=_t(15))
+        stream_cdc.seed(table, state, bucket_keys=4, copied_at=_t(15))
     _send(spark, tmp_path, [(1, "old", 1, "UPDATE", _t(14, 23), 1), (7, "gone", 1, "INSERT", _t(3), 1), (2, "bob", 32, "UPDATE", _t(15), 1)], state)
-    stream_cdc.seed(table, state, buckets=4, copied_at=_t(15))
+    stream_cdc.seed(table, state, bucket_keys=4, copied_at=_t(15))
     assert {(r.id, r.name, r.age, r.updated_at) for r in stream_cdc.replica(spark, state).collect()} == {(1, "ann", 19, None), (2, "bob", 32, _t(15))}

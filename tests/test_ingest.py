@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import csv
-from strata.plans import ingest
-from strata.sources.landing import landing_lines
+from strata.plans import ingest, reconciliation
+from strata.sources.landing import landing_lines, text_lines
 from strata.sources.tables import Lake
 from tests.oracle import assert_same, duck
 
@@ -14,6 +14,7 @@ CASES = [
     (ingest.csv_header_history, ingest.HEADER_HISTORY_SQL),
     (ingest.people_latest_from_drops, ingest.LATEST_SQL),
     (ingest.csv_resent_files, ingest.RESENT_SQL),
+    (reconciliation.people_feed_reconciliation, reconciliation.RECONCILED_SQL),
 ]
 
 
@@ -51,6 +52,20 @@ def test_folder_with_differing_headers(spark, tmp_path):
     assert got[9].age is None and got[10].age == 20
 
 
+def test_large_files_are_split_and_numbered(spark, tmp_path):
+    folder = tmp_path / "landing"
+    for name, rows in (("big", 6000), ("small", 3)):
+        _write(folder, f"{name}.csv", "id,name,age\n" + "".join(f"{i},{name}{i},{i % 90}\n" for i in range(2, rows + 2)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        assert text_lines(spark.read, str(folder), "").select("block").distinct().count() > 5
+        found = landing_lines(spark, str(folder)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.header for r in found} == {"id,name,age"} and len(found) == 6000 + 3 + 4
+    assert all(r.line == "" or r.line_no == 1 or r.line.startswith(f"{r.line_no},") for r in found)
+
+
 def test_rejected_reasons(spark, tmp_path):
     land = tmp_path / "landing"
     _write(land, "a.csv", "id,name,age\n1,ann,19\nx,bob,3\n2,cy,n/a\n3,dee\n4,eve,\n5,\"f, g\",7\n")

@@ -1,5 +1,7 @@
 """Input in an unusual order or form changes no result and stops no job."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from strata.operators.csv import parse_people
@@ -27,6 +29,22 @@ def test_request_streams_count_every_request_in_any_order(spark, tables_root):
     assert total == requests.hourly_traffic_table(spark, f"{root}/hourly").agg(F.sum("requests")).first()[0] == expected
 
 
+def test_requests_are_stored_once_with_few_index_pieces(spark, tmp_path, monkeypatch):
+    # Made-up requests; half of them have no time, and every batch repeats older ones.
+    monkeypatch.setattr(requests, "MOST_PIECES", 3)
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    sink = str(tmp_path)
+    for batch in range(6):
+        rows = [(i, at if i % 2 else None) for i in range(batch * 5, batch * 10 + 10)]
+        log = spark.createDataFrame(rows, "request_id bigint, ts timestamp")
+        for _ in range(2 if batch in (2, 5) else 1):
+            requests.store_new_requests(log, batch, sink)
+    stored = [r.request_id for r in requests.request_table(spark, sink, log).collect()]
+    assert sorted(stored) == list(range(60))
+    pieces = requests.index_pieces(spark, sink)
+    assert {p["day"] for p in pieces} == {"2024-01-01", requests.NO_DAY} and len(pieces) <= 6
+
+
 def test_csv_with_odd_names_numbers_and_many_quotes(spark, tmp_path):
     folder = tmp_path / "d 1"
     folder.mkdir()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.quantiles import exact_percentile
-from strata.plans import registry, serving
+from strata.plans import promotion, registry, robustness, serving
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -18,6 +18,8 @@ CASES = [
     (serving.rollout_stage_verdicts, serving.ROLLOUT_SQL),
     (serving.daily_performance_monitor, serving.DAILY_SQL),
     (serving.prediction_log_page, serving.PAGE_SQL),
+    (promotion.promote_challengers, promotion.PROMOTED_SQL),
+    (robustness.accuracy_by_feature_range, robustness.ACCURACY_BY_RANGE_SQL),
     (serving.rollout_traffic_share, serving.TRAFFIC_SHARE_SQL),
     (serving.served_requests_enriched, serving.ENRICHED_SQL),
     (serving.log_arrival_lateness, serving.LATENESS_SQL),
@@ -85,6 +87,17 @@ def test_page_with_many_copies(spark):
     assert got == list(range(6, 16))
 
 
+def test_page_far_from_the_start(spark, monkeypatch):
+    # Made-up log: copies, and one time that a third of all requests share.
+    monkeypatch.setattr(serving, "EARLY_ROWS", 40)
+    rows = [(i * 7 % 3001, 500 if i % 3 == 0 else i % 997) for i in range(3001)]
+    df = spark.createDataFrame(rows + rows[:700], "request_id bigint, ts bigint")
+    want = sorted((ts, i) for i, ts in set(rows))
+    for offset in (41, 1500, 1733, 2990, 3001):
+        got = [(r.ts, r.request_id) for r in serving.page(df, ["ts", "request_id"], "request_id", offset, 15).collect()]
+        assert got == want[offset : offset + 15]
+
+
 def test_lookup_join_salting_matches_plain_join(spark):
     from strata.operators.joins import lookup_join
     # Made-up rows: key 0 holds most of the big side; key 7 has no lookup row.
@@ -108,3 +121,13 @@ def test_input_quality_counts_missing_and_unseen_values(spark):
     reqs = spark.createDataFrame([("m", s) for s in (1, 2, 3, 4, 4, 5, 99)], "model string, sample_id bigint").withColumn("ts", F.lit("2024-01-01").cast("timestamp"))
     got = {r.feature: (r.requests, r.missing, r.out_of_range) for r in serving.input_quality(reqs, samples, ["f", "g"]).collect()}
     assert got == {"f": (7, 3, 2), "g": (7, 4, 0)}
+
+
+def test_promotion_and_rollback_move_aliases(spark):
+    # Made-up registry: model b has no champion yet, model c is not chosen.
+    rows = [("a", "champion", 1), ("a", "challenger", 2), ("a", "previous_champion", 0), ("a", "canary", 2), ("b", "challenger", 5), ("c", "champion", 7), ("c", "challenger", 8)]
+    aliases, models = spark.createDataFrame(rows, "model string, alias string, version int"), spark.createDataFrame([("a",), ("b",)], "model string")
+    after = promotion.promote(aliases, models)
+    assert {tuple(r) for r in after.collect()} == {("a", "champion", 2), ("a", "previous_champion", 1), ("a", "canary", 2), ("b", "champion", 5), *rows[5:]}
+    back = promotion.roll_back(after, models)
+    assert {tuple(r) for r in back.collect()} == {("a", "champion", 1), ("a", "previous_champion", 1), ("a", "rolled_back", 2), ("a", "canary", 2), ("b", "champion", 5), *rows[5:]}
