@@ -311,5 +311,7 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in all documents: counts and a digest of the known forms, and all spans."""
     docs = read_table(spark, tables, "documents")
     found = keep(find_personal_data(docs, train(docs)), "personal-data")
-    numbers = [F.size(F.filter("known", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}") for kind, name in enumerate(KINDS)]
+    # A second parameter of the lambda, even one with a default, would receive the span's place in the array.
+    number = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    numbers = [number(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *numbers, F.sha2(written("known"), 256).alias("base_sha256"), written("spans").alias("spans"))

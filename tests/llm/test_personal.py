@@ -3,6 +3,7 @@
 All addresses and numbers are made up for these tests.
 """
 
+import hashlib
 import random
 import re
 
@@ -100,3 +101,15 @@ def test_rows_in_rows_out(spark, model):
     assert [r.w for r in found if r.doc_id == 3] == ["email:5:18"] * 2
     nothing = docs.where("false")
     assert personal.find_personal_data(nothing, personal.train(nothing)).collect() == []
+
+
+def test_each_kind_is_counted_on_its_own(spark, tmp_path):
+    texts = ["a.b@c.example, d@e.example and f@g.example", "10.0.0.1 or +1 (212) 555-7713 or 10.0.0.2", "4111 1111 1111 1111", "none", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in personal.document_personal_data(spark, str(tmp_path)).collect()}
+    counts = [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(found.items())]
+    assert counts == [(3, 0, 0, 0), (0, 2, 0, 1), (0, 0, 1, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+    for i, text in enumerate(texts):
+        spans = ",".join(f"{personal.KINDS[kind]}:{start}:{stop}" for kind, start, stop in plain(text or ""))
+        assert found[i].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
