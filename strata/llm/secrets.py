@@ -9,6 +9,7 @@ better.  All work is done by SQL expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,35 +27,57 @@ KINDS = ("assign", "access", "hex", "random")
 _SPAN = "array<struct<start:int,kind:int,stop:int>>"
 
 
-def _spans(text: Column, pattern: str, kind: int, wanted=None) -> Column:
-    """Bounds, in code points, of all matches for which ``wanted(match number)`` holds.
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), lambda x: use(x)), F.lit(0))
 
-    The texts between the matches give the distance from one match to the next.
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it.
+
+    Every step combines elements twice as far apart, so the array is copied only
+    as often as its size can be halved.
     """
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    lengths = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("own")))
-    empty = F.array().cast(_SPAN)
+    distances = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(distances, values, lambda done, far: F.transform(done, lambda x, i: F.when(i < far, x).otherwise(add(F.get(done, i - far), x))))
+
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + x["own"]).alias("stop"))
-        return F.struct((start + x["own"]).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+def _spans(text: Column, pattern: str, kind: int, wanted: Callable[[Column], Column] | None = None, group: int = 0) -> Column:
+    """Bounds, in code points, of all matches for whose ``group`` ``wanted`` holds.
 
-    spans = F.aggregate(lengths, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)["spans"]
-    spans = F.filter(spans, lambda span, i: wanted(i)) if wanted else spans
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    The texts between the matches give the distance from one match to the next.
+    """
+    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    # The text after the last match comes without a match.
+    reach = F.filter(F.zip_with(found, gaps, lambda m, gap: F.length(gap) + F.length(m)), lambda n: n.isNotNull())
+    span = lambda stop, own: F.struct((stop - F.length(own)).alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"))
+    spans = F.zip_with(_bound(reach, lambda n: _running(n, lambda a, b: a + b)), found, span)
+    if wanted:
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        spans = F.filter(F.zip_with(spans, values, lambda s, value: F.when(wanted(value), s)), lambda s: s.isNotNull())
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPAN))
 
 
 def known_secrets(text: Column) -> Column:
     """Spans of assigned passwords and keys, access keys and long hexadecimal strings."""
-    values = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2))
-    return F.concat(_spans(text, ASSIGN, 0, lambda i: F.length(F.get(values, i)) >= 8), _spans(text, ACCESS, 1), _spans(text, HEX, 2))
+    return F.concat(_spans(text, ASSIGN, 0, lambda value: F.length(value) >= 8, group=2), _spans(text, ACCESS, 1), _spans(text, HEX, 2))
+
+
+def _apart(spans: Column) -> Column:
+    """Sorted spans without the random strings that overlap a known form."""
+    known = lambda s: s["kind"] < KINDS.index("random")
+    # The furthest end of the known forms up to each span, and the next start of one from there on.
+    ends = _bound(F.transform(spans, lambda s: F.when(known(s), s["stop"]).otherwise(0)), lambda x: _running(x, lambda a, b: F.greatest(a, b)))
+    starts = F.reverse(F.transform(spans, lambda s: F.when(known(s), s["start"]).otherwise((1 << 31) - 1)))
+    starts = F.reverse(_bound(starts, lambda x: _running(x, lambda a, b: F.least(a, b))))
+    free = F.zip_with(spans, F.arrays_zip(ends.alias("end"), starts.alias("start")), lambda s, near: F.when(known(s) | ((near["end"] <= s["start"]) & (near["start"] >= s["stop"])), s))
+    return F.filter(free, lambda s: s.isNotNull())
 
 
 def _steps(string: Column) -> Column:
     """Each character with its successor, as one number below 128 * 128."""
-    code = lambda i: F.ascii(F.substring(string, i, 1))
-    return F.transform(F.sequence(F.lit(1), F.length(string) - 1), lambda i: code(i) * 128 + code(i + 1))
+    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c))
+    return _bound(codes, lambda code: F.transform(F.sequence(F.lit(1), F.size(code) - 1), lambda i: F.get(code, i - 1) * 128 + F.get(code, i)))
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -92,12 +115,11 @@ def find_secrets(docs: DataFrame, ratios: list[float], id_column: str = "doc_id"
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    strings = F.regexp_extract_all("text", F.lit(STRING), F.lit(0))
     mean = lambda s: F.aggregate(_steps(s), F.lit(0.0), lambda total, step: total + F.get(table, step)) / (F.length(s) - 1)
-    random = _spans(F.col("text"), STRING, 3, lambda i: mean(F.get(strings, i)) >= least)
     found = docs.select(F.col(id_column), text.alias("text")).withColumn("known", F.array_sort(known_secrets(F.col("text"))))
-    apart = F.filter(random, lambda r: ~F.exists("known", lambda k: (k["start"] < r["stop"]) & (r["start"] < k["stop"])))
-    return found.select(id_column, "known", F.array_sort(F.concat("known", apart)).alias("spans"))
+    random = _spans(F.col("text"), STRING, 3, lambda s: mean(s) >= least)
+    together = _bound(random, lambda r: F.when(F.size(r) == 0, F.col("known")).otherwise(_bound(F.array_sort(F.concat("known", r)), _apart)))
+    return found.select(id_column, "known", together.alias("spans"))
 
 
 def written(spans: str) -> Column:

@@ -221,6 +221,20 @@ def test_secrets_in_known_forms_and_random_strings(spark):
     assert [tuple(s) for s in found[2].spans] == [(4, 3, 4 + len(odd))] and found[3].spans == []
 
 
+def test_many_secrets_in_one_text_take_seconds(spark):
+    # Made-up credentials, and made-up random strings beside and inside them.
+    ratios = [1.0] * 128 * 128
+    part = "password=12345678 Zk3vQ9xLr7TmW2pYb8Nd token: Zk3vQ9xLr7TmW2pYb8NdAKIA0123456789AB é "
+    text = part * 50_000 + "q7" * 100_000
+    found = secrets.find_secrets(documents(spark, [text]), ratios).select("known", "spans").toArrow().to_pylist()[0]
+    each = [(0, 0, 17), (18, 3, 38), (39, 0, 82), (66, 1, 82)]
+    assert part.index("AKIA") == 66 and len(part) == 85
+    expected = [(n * 85 + start, kind, n * 85 + stop) for n in range(50_000) for start, kind, stop in each]
+    spans = lambda name: [(s["start"], s["kind"], s["stop"]) for s in found[name]]
+    assert spans("known") == [s for s in expected if s[1] != 3]
+    assert spans("spans") == [*expected, (50_000 * 85, 3, len(text))]
+
+
 def test_toxicity_tolerates_changed_insults(spark):
     rng = random.Random(6)
     plain = lambda: [rng.choice("morning river table window garden letter music story paper winter".split()) for _ in range(25)]
